@@ -95,5 +95,4 @@ def array_presence(df: DataFrame, column: str, flag: str, count: str) -> DataFra
 
 def update_field(df: DataFrame, struct: str, field: str, value: Column) -> DataFrame:
     """Replace or append one struct field; siblings stay, and a NULL struct stays NULL."""
-    s = F.col(struct)
-    return df.withColumn(struct, F.when(s.isNull(), s).otherwise(s.withField(field, value)))
+    return df.withColumn(struct, F.col(struct).withField(field, value))
