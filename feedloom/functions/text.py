@@ -19,3 +19,8 @@ def non_blank_elements(arr: Column) -> Column:
 def distinct_non_blank(arr: Column) -> Column:
     """Distinct non-blank elements in order of first appearance."""
     return F.array_distinct(non_blank_elements(arr))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A 'yyyy-MM-dd HH:mm:ss' literal read as UTC, whatever the session time zone."""
+    return F.to_timestamp(F.lit(f"{text}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
