@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from feedloom.functions.fernet import is_valid_key
 from feedloom.operators.conform import union_all
 from feedloom.sources import snapshots
-from feedloom.sources.feeds import BRANDS, read_feed
+from feedloom.sources.feeds import BRANDS, FEEDS_SQL, read_feed
 from feedloom.sources.files import read_key_csv, write_key_csv
 from feedloom.workspace import join, run_dir
 
@@ -97,11 +97,27 @@ def store_refreshed_keys(spark: SparkSession, stored: DataFrame, ids: DataFrame,
     # Keys and the new-id flag are written together, so the flag describes the same draw.
     write_key_csv(table.select(id_col, "encryption_key", F.col("is_new").cast("string").alias("is_new")), path,
                   extra=True)
-    quarantine.write.mode("overwrite").parquet(join(store, f"quarantine_v{version:06d}"))
+    quarantine.write.mode("overwrite").parquet(_quarantine_path(store, version))
     back = read_key_csv(spark, path, id_col=id_col, extra=True)
     return back.withColumn("is_new", F.col("is_new") == F.lit("true"))
 
 
+def _quarantine_path(store: str, version: int) -> str:
+    return join(store, f"quarantine_v{version:06d}")
+
+
+def stored_key_rows(spark: SparkSession, store: str, id_col: str = "placeId") -> DataFrame | None:
+    """What the next refresh starts from: the committed keys plus the rows quarantined with
+    them, so an id whose stored keys conflict stays quarantined on every later run instead of
+    drawing a fresh key."""
+    keys = current_keys(spark, store, id_col)
+    if keys is None:
+        return None
+    version = snapshots.committed_versions(spark, store)[-1]
+    held = spark.read.parquet(_quarantine_path(store, version)).select(id_col, "encryption_key")
+    return keys.unionByName(held)
+
+
 def current_keys(spark: SparkSession, store: str, id_col: str = "placeId") -> DataFrame | None:
     """The committed key table of a key store (id, encryption_key), or None."""
     versions = snapshots.committed_versions(spark, store)
@@ -115,7 +131,7 @@ def refresh_place_keys(spark: SparkSession, folder: str, store: str | None = Non
     """Merge the stored place keys (the key store's latest version, else the folder's
     ``place_keys`` table) with the feeds' ids, and commit the result."""
     store = store or run_dir(spark, "place_key_store")
-    stored = current_keys(spark, store)
+    stored = stored_key_rows(spark, store)
     if stored is None:
         stored = spark.read.parquet(join(folder, "place_keys.parquet"))
     return store_refreshed_keys(spark, stored, feed_place_ids(spark, folder), store)
@@ -140,3 +156,18 @@ def key_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return per_brand.withColumns({
         "invalid_key_rows": F.lit(invalid).cast("bigint"), "orphan_keys": F.lit(orphans).cast("bigint"),
     })
+
+
+# DuckDB cross-check of key_coverage_audit.
+_VALID_KEY_SQL = ("placeId IS NOT NULL AND coalesce(regexp_full_match(encryption_key, "
+                  "'[A-Za-z0-9_-]{43}='), false)")
+KEY_COVERAGE_AUDIT_SQL = f"""
+WITH per AS (SELECT placeId, count(DISTINCT encryption_key) AS n FROM place_keys
+             WHERE {_VALID_KEY_SQL} GROUP BY placeId),
+places AS (SELECT DISTINCT brand, placeId FROM ({FEEDS_SQL}))
+SELECT brand, count(*) AS places, count(*) FILTER (WHERE n = 1) AS with_key,
+       count(*) FILTER (WHERE n > 1) AS conflicting, count(*) FILTER (WHERE n IS NULL) AS without_key,
+       (SELECT count(*) FROM place_keys WHERE NOT ({_VALID_KEY_SQL})) AS invalid_key_rows,
+       (SELECT count(*) FROM per WHERE n = 1 AND placeId NOT IN (SELECT placeId FROM places)) AS orphan_keys
+FROM places LEFT JOIN per USING (placeId) GROUP BY brand
+"""

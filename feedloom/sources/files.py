@@ -9,24 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV options that keep values verbatim: spaces kept, NULL written unquoted-empty and read
-# back as NULL, '' written as "" and read back as ''.
-_CSV_VERBATIM = {
+# CSV options that keep values verbatim. Spark writes NULL as an empty field and '' as "";
+# leading and trailing spaces are kept.
+_CSV_WRITE = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "quoteAll": "false",
-    "escape": '"',
 }
+# On reading, an empty field is NULL and "" arrives as this marker, turned back into ''.
+_EMPTY_MARK = "\u0000empty\u0000"
 _CSV_READ = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "escape": '"',
+    "emptyValue": _EMPTY_MARK,
     "mode": "FAILFAST",
 }
 
@@ -40,12 +36,16 @@ def key_schema(id_col: str = "placeId", extra: bool = False) -> T.StructType:
 
 def write_key_csv(keys: DataFrame, path: str, extra: bool = False) -> None:
     """Write a key table as CSV with a header, replacing any earlier files at ``path``."""
-    keys.write.mode("overwrite").options(**_CSV_VERBATIM).csv(path)
+    keys.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_key_csv(spark: SparkSession, path: str, id_col: str = "placeId", extra: bool = False) -> DataFrame:
     """Read a CSV key table with declared types (id bigint, encryption_key string)."""
-    return spark.read.schema(key_schema(id_col, extra)).options(**_CSV_READ).csv(path)
+    df = spark.read.schema(key_schema(id_col, extra)).options(**_CSV_READ).csv(path)
+    return df.withColumns({
+        f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+        for f in df.schema.fields if isinstance(f.dataType, T.StringType)
+    })
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "brand") -> None:

@@ -119,7 +119,26 @@ def test_refresh_keeps_usable_keys(spark, sf001, scratch):
             assert usable[r.placeId] == r.encryption_key
         assert len(r.encryption_key) == 44
     again = {r.placeId: (r.encryption_key, r.is_new) for r in keys.refresh_place_keys(spark, sf001, store=scratch).collect()}
-    # Every id keyed by the first run keeps its key; only ids quarantined as conflicting
-    # then (the stored table no longer holds their rows) get a first key now.
-    for r in rows:
-        assert again[r.placeId] == (r.encryption_key, False)
+    # A rerun keeps every key and makes none: conflicting ids stay quarantined.
+    assert again == {r.placeId: (r.encryption_key, False) for r in rows}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_key_coverage_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(keys.key_coverage_audit(spark, folder), folder, keys.KEY_COVERAGE_AUDIT_SQL)
+
+
+def test_generated_keys_are_stored_and_distinct(spark, sf001, scratch):
+    import os
+
+    path = os.path.join(scratch, "k")
+    out = keys.generate_place_keys(spark, sf001, store=path)
+    rows = out.collect()
+    assert len({r.placeId for r in rows}) == len(rows)
+    assert len({r.encryption_key for r in rows}) == len(rows)
+    assert all(len(r.encryption_key) == 44 and r.encryption_key.endswith("=") for r in rows)
+    # Read twice, the stored keys are the same keys.
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rows))
+    with open(next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv"))) as fh:
+        assert fh.readline().strip() == "placeId,encryption_key"
