@@ -120,3 +120,85 @@ WITH feeds AS ({FEEDS_SQL})
 SELECT brand, {province_sql('address.postalcode')} AS province, count(DISTINCT placeId) AS places
 FROM feeds GROUP BY ALL
 """
+
+
+def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand: rows as delivered, distinct rows, distinct places, and wide-table rows.
+
+    The first three come from one aggregation per feed over whole rows (each distinct row's
+    group carries its multiplicity); the last is counted on the wide table's checkpoint,
+    which the explode writes anyway, so no stage is recomputed for counting.
+    """
+    from feedloom.operators.conform import union_all
+    from feedloom.sources.feeds import read_feed
+
+    per_brand = []
+    for b in BRANDS:
+        raw = read_feed(spark, folder, b)
+        grouped = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        per_brand.append(grouped.groupBy("brand").agg(
+            F.sum("_n").cast("bigint").alias("feed_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.countDistinct("placeId").alias("places"),
+        ))
+    exploded = places_exploded(spark, folder).groupBy("brand").agg(F.count(F.lit(1)).alias("exploded_rows"))
+    return union_all(per_brand).join(exploded, "brand", "left").select(
+        "brand", "feed_rows", "distinct_rows", "places",
+        F.coalesce("exploded_rows", F.lit(0).cast("bigint")).alias("exploded_rows"),
+    )
+
+
+def single_row_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Place ids occurring in exactly one row of the wide table, over all brands together."""
+    rows = places_exploded(spark, folder).groupBy("placeId").agg(F.count(F.lit(1)).alias("row_count"))
+    return rows.where(F.col("row_count") == 1)
+
+
+# DuckDB cross-check of the wide table's rows (the service codes are checked separately).
+PLACES_EXPLODED_ROWS_SQL = f"""
+WITH f AS ({FEEDS_SQL}),
+x AS (
+  SELECT f.* EXCLUDE (handoverServices, sellingPartners, placeSearchOpeningHours, temporaryClosures),
+         c, s AS handoverServices, p AS sellingPartners, h
+  FROM f,
+  LATERAL (SELECT unnest(CASE WHEN len(coalesce(f.temporaryClosures, [])) = 0 THEN [NULL]
+                              ELSE f.temporaryClosures END) AS c),
+  LATERAL (SELECT unnest(CASE WHEN len(list_filter(coalesce(f.handoverServices, []),
+                                       lambda v: NOT (v IS NULL OR regexp_full_match(v, ' *')))) = 0
+                              THEN [NULL] ELSE list_filter(f.handoverServices,
+                                       lambda v: NOT (v IS NULL OR regexp_full_match(v, ' *'))) END) AS s),
+  LATERAL (SELECT unnest(CASE WHEN len(list_filter(coalesce(f.sellingPartners, []),
+                                       lambda v: NOT (v IS NULL OR regexp_full_match(v, ' *')))) = 0
+                              THEN [NULL] ELSE list_filter(f.sellingPartners,
+                                       lambda v: NOT (v IS NULL OR regexp_full_match(v, ' *'))) END) AS p),
+  LATERAL (SELECT unnest(CASE WHEN len(coalesce(f.placeSearchOpeningHours, [])) = 0 THEN [NULL]
+                              ELSE f.placeSearchOpeningHours END) AS h)
+)
+SELECT DISTINCT brand, address, branchId, commercialName, ensign, geoCoordinates, isActive, moreInfoUrl,
+       placeId, placeType, routeUrl, sourceStatus, extractedAt, deliveredAt, handoverServices,
+       sellingPartners, c."from" AS temporaryClosures_from, c.till AS temporaryClosures_till,
+       h.date AS placeSearchOpeningHours_date, h.opens AS placeSearchOpeningHours_opens,
+       h.closes AS placeSearchOpeningHours_closes, address.postalcode AS postalcode,
+       {province_sql('address.postalcode')} AS province,
+       geoCoordinates.latitude AS latitude, geoCoordinates.longitude AS longitude
+FROM x
+"""
+SINGLE_ROW_PLACES_SQL = f"""
+SELECT placeId, count(*) AS row_count FROM ({PLACES_EXPLODED_ROWS_SQL}) GROUP BY placeId HAVING count(*) = 1
+"""
+FEED_ROW_COUNTS_SQL = f"""
+WITH e AS (SELECT brand, count(*) AS exploded_rows FROM ({PLACES_EXPLODED_ROWS_SQL}) GROUP BY brand),
+d AS (
+  SELECT 'VELA' AS brand, count(*) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM places_vela)) AS dn,
+         count(DISTINCT placeId) AS p FROM places_vela
+  UNION ALL SELECT 'ORBA', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM places_orba)),
+         count(DISTINCT placeId) FROM places_orba
+  UNION ALL SELECT 'TIKO', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM places_tiko)),
+         count(DISTINCT placeId) FROM places_tiko
+  UNION ALL SELECT 'PRAM', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM places_pram)),
+         count(DISTINCT placeId) FROM places_pram
+  UNION ALL SELECT 'ZUNO', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM places_zuno)),
+         count(DISTINCT placeId) FROM places_zuno)
+SELECT d.brand, d.n AS feed_rows, d.dn AS distinct_rows, d.p AS places, coalesce(e.exploded_rows, 0) AS exploded_rows
+FROM d LEFT JOIN e USING (brand)
+"""

@@ -246,4 +246,3 @@ def _feed(folder: str, brand: str) -> str:
     from feedloom.sources.feeds import feed_path
 
     return feed_path(folder, brand)
-
