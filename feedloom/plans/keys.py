@@ -84,15 +84,16 @@ def refresh_keys(stored: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFr
 
 
 def store_refreshed_keys(spark: SparkSession, stored: DataFrame, ids: DataFrame, store: str,
-                         id_col: str = "placeId") -> DataFrame:
+                         id_col: str = "placeId", version: int | None = None) -> DataFrame:
     """Refresh keys and commit them as the next version of the key store; return the
     committed table (id, encryption_key, is_new) as read back from storage.
 
     The quarantine is written next to the version it belongs to.
     """
     table, quarantine = refresh_keys(stored, ids, id_col)
-    versions = snapshots.committed_versions(spark, store)
-    version = (versions[-1] if versions else 0) + 1
+    if version is None:
+        versions = snapshots.committed_versions(spark, store)
+        version = (versions[-1] if versions else 0) + 1
     path = snapshots.version_path(store, version)
     # Keys and the new-id flag are written together, so the flag describes the same draw.
     write_key_csv(table.select(id_col, "encryption_key", F.col("is_new").cast("string").alias("is_new")), path,
@@ -106,21 +107,28 @@ def _quarantine_path(store: str, version: int) -> str:
     return join(store, f"quarantine_v{version:06d}")
 
 
-def stored_key_rows(spark: SparkSession, store: str, id_col: str = "placeId") -> DataFrame | None:
+def stored_key_rows(spark: SparkSession, store: str, id_col: str = "placeId",
+                    before: int | None = None) -> DataFrame | None:
     """What the next refresh starts from: the committed keys plus the rows quarantined with
     them, so an id whose stored keys conflict stays quarantined on every later run instead of
-    drawing a fresh key."""
-    keys = current_keys(spark, store, id_col)
-    if keys is None:
+    drawing a fresh key. ``before`` limits the choice to versions older than it."""
+    versions = [v for v in snapshots.committed_versions(spark, store) if before is None or v < before]
+    if not versions:
         return None
-    version = snapshots.committed_versions(spark, store)[-1]
+    version = versions[-1]
+    keys = read_key_csv(spark, snapshots.version_path(store, version), id_col=id_col, extra=True) \
+        .select(id_col, "encryption_key")
     held = spark.read.parquet(_quarantine_path(store, version)).select(id_col, "encryption_key")
     return keys.unionByName(held)
 
 
-def current_keys(spark: SparkSession, store: str, id_col: str = "placeId") -> DataFrame | None:
-    """The committed key table of a key store (id, encryption_key), or None."""
+def current_keys(spark: SparkSession, store: str, id_col: str = "placeId",
+                 version: int | None = None) -> DataFrame | None:
+    """The committed key table of a key store (id, encryption_key), or None: the newest
+    version, or exactly ``version``."""
     versions = snapshots.committed_versions(spark, store)
+    if version is not None:
+        versions = [v for v in versions if v == version]
     if not versions:
         return None
     return read_key_csv(spark, snapshots.version_path(store, versions[-1]), id_col=id_col, extra=True) \

@@ -53,3 +53,18 @@ def write_next(spark: SparkSession, df: DataFrame, root: str, partition_by: list
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return version in committed_versions(spark, root)
+
+
+def read_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The newest committed version older than ``version``, or None."""
+    older = [v for v in committed_versions(spark, root) if v < version]
+    return spark.read.parquet(version_path(root, older[-1])) if older else None
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as exactly ``version`` (replacing an uncommitted attempt of it)."""
+    df.write.mode("overwrite").parquet(version_path(root, version))
