@@ -11,7 +11,7 @@ per record rather than once per combination.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.postal import province, province_sql
@@ -71,27 +71,76 @@ EXPLODED_COLUMNS = [
 ]
 
 
-def explode_combinations(feeds: DataFrame) -> DataFrame:
-    """Record x closure x service x partner x hours, each array contributing one NULL when
-    it has no usable element, with exact duplicate rows removed."""
+SCALAR_COLUMNS = [c for c in EXPLODED_COLUMNS if c not in (
+    "handoverServices", "sellingPartners", "temporaryClosures_from", "temporaryClosures_till",
+    "placeSearchOpeningHours_date", "placeSearchOpeningHours_opens", "placeSearchOpeningHours_closes")]
+COMBINATION_FIELDS = [
+    "temporaryClosures_from", "temporaryClosures_till", "handoverServices", "sellingPartners",
+    "placeSearchOpeningHours_date", "placeSearchOpeningHours_opens", "placeSearchOpeningHours_closes",
+]
+
+
+def _or_one_null(arr: Column, element_type: str) -> Column:
+    """The array, or an array of one NULL when it is NULL or empty (so a product keeps the row)."""
+    return F.when(F.size(arr) > 0, arr).otherwise(F.array(F.lit(None).cast(element_type)))
+
+
+def _combinations(row_closures: Column, services: Column, partners: Column, hours: Column) -> Column:
+    """All (closure, service, partner, hours) combinations of one record as an array of structs."""
+    return F.flatten(F.transform(row_closures, lambda c: F.flatten(F.transform(services, lambda s: F.flatten(
+        F.transform(partners, lambda p: F.transform(hours, lambda h: F.struct(
+            c.getField("from").alias("temporaryClosures_from"), c.getField("till").alias("temporaryClosures_till"),
+            s.alias("handoverServices"), p.alias("sellingPartners"),
+            h.getField("date").alias("placeSearchOpeningHours_date"),
+            h.getField("opens").alias("placeSearchOpeningHours_opens"),
+            h.getField("closes").alias("placeSearchOpeningHours_closes"),
+        ))))))))
+
+
+def combination_groups(feeds: DataFrame) -> DataFrame:
+    """One row per distinct set of scalar output columns with the distinct combinations of
+    array elements of all its records.
+
+    Two output rows can only be equal when their records agree on every scalar column, so
+    deduplicating here, per group of records, gives the same rows as deduplicating the exploded
+    table, while the shuffle carries records instead of their many combinations. Elements
+    are reduced to the fields the output keeps before they are combined.
+    """
+    closures = F.array_distinct(F.transform("temporaryClosures", lambda c: F.struct(
+        c.getField("from").alias("from"), c.getField("till").alias("till"))))
+    hours = F.array_distinct(F.transform("placeSearchOpeningHours", lambda h: F.struct(
+        h.getField("date").alias("date"), h.getField("opens").alias("opens"), h.getField("closes").alias("closes"))))
+    combos = _combinations(
+        _or_one_null(closures, "struct<from:string,till:string>"),
+        _or_one_null(distinct_non_blank(F.col("handoverServices")), "string"),
+        _or_one_null(distinct_non_blank(F.col("sellingPartners")), "string"),
+        _or_one_null(hours, "struct<date:string,opens:bigint,closes:bigint>"),
+    )
     base = feeds.withColumns({
         "postalcode": F.col("address.postalcode"),
         "province": province(F.col("address.postalcode")),
         "latitude": F.col("geoCoordinates.latitude"),
         "longitude": F.col("geoCoordinates.longitude"),
+        "_combos": combos,
     })
-    x = base.withColumn("_closure", F.explode_outer(F.array_distinct("temporaryClosures")))
-    x = x.withColumn("handoverServices", F.explode_outer(distinct_non_blank(F.col("handoverServices"))))
-    x = x.withColumn("sellingPartners", F.explode_outer(distinct_non_blank(F.col("sellingPartners"))))
-    x = x.withColumn("_hours", F.explode_outer(F.array_distinct("placeSearchOpeningHours")))
-    x = x.withColumns({
-        "temporaryClosures_from": F.col("_closure.from"),
-        "temporaryClosures_till": F.col("_closure.till"),
-        "placeSearchOpeningHours_date": F.col("_hours.date"),
-        "placeSearchOpeningHours_opens": F.col("_hours.opens"),
-        "placeSearchOpeningHours_closes": F.col("_hours.closes"),
-    })
-    return x.select(*EXPLODED_COLUMNS).dropDuplicates()
+    grouped = base.groupBy(*SCALAR_COLUMNS).agg(F.collect_set("_combos").alias("_variants"))
+    return grouped.select(
+        *SCALAR_COLUMNS,
+        F.when(F.size("_variants") == 1, F.col("_variants")[0])
+        .otherwise(F.array_distinct(F.flatten("_variants"))).alias("_combos"),
+    )
+
+
+def explode_groups(groups: DataFrame) -> DataFrame:
+    """The wide rows of combination groups, in the published column order."""
+    x = groups.select(*SCALAR_COLUMNS, F.inline("_combos"))
+    return x.select(*EXPLODED_COLUMNS)
+
+
+def explode_combinations(feeds: DataFrame) -> DataFrame:
+    """Record x closure x service x partner x hours, each array contributing one NULL when
+    it has no usable element, with exact duplicate rows removed."""
+    return explode_groups(combination_groups(feeds))
 
 
 def add_service_codes(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -104,14 +153,15 @@ def add_service_codes(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
 def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:
     """The wide flattened table of all feeds with one-hot service codes.
 
-    The vocabulary is counted over the exploded rows themselves, so the deduplicated rows are
-    checkpointed to the shared folder once and both the fit and the encoding read them back,
-    instead of exploding and shuffling the feeds twice.
+    The vocabulary is counted over the wide rows themselves, so the deduplicated combination
+    groups (records, not their fan-out) are checkpointed to the shared folder once; the fit
+    explodes only the service of each combination, and the output explodes the rest.
     """
     shared_dir(spark)
-    rows = explode_combinations(union_feeds(spark, folder, brands)).checkpoint(eager=True)
-    vocab = fit_vocabulary(rows, "handoverServices")
-    return add_service_codes(rows, vocab)
+    groups = combination_groups(union_feeds(spark, folder, brands)).checkpoint(eager=True)
+    services = groups.select(F.explode("_combos.handoverServices").alias("handoverServices"))
+    vocab = fit_vocabulary(services, "handoverServices")
+    return add_service_codes(explode_groups(groups), vocab)
 
 
 # DuckDB cross-check of places_per_brand_province.

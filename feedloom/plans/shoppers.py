@@ -39,10 +39,11 @@ def protect_emails(spark: SparkSession, shoppers: DataFrame, keys: DataFrame, na
 
     Rows whose ID has no usable key are withheld; their number is reported.
     """
-    joined = split_join(shoppers.select(*COLUMNS), keys, "ID", "left")
-    withheld = joined.where(F.col("encryption_key").isNull()).count()
-    sealed = joined.where(F.col("encryption_key").isNotNull()).withColumn(
-        "EMAIL", fernet.encrypt(F.col("EMAIL"), F.col("encryption_key"))
+    material = keys.select("ID", fernet.key_material(F.col("encryption_key")).alias("_km"))
+    joined = split_join(shoppers.select(*COLUMNS), material, "ID", "left")
+    withheld = joined.where(F.col("_km").isNull()).count()
+    sealed = joined.where(F.col("_km").isNotNull()).withColumn(
+        "EMAIL", fernet.encrypt_with(F.col("EMAIL"), F.col("_km"))
     ).select(*COLUMNS)
     return Protected(name, save_table(sealed, name, path), withheld)
 
@@ -50,10 +51,10 @@ def protect_emails(spark: SparkSession, shoppers: DataFrame, keys: DataFrame, na
 def reveal_emails(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
     """The protected table read by name, e-mails verified and decrypted per customer."""
     rows = spark.table(name)
-    joined = split_join(rows, keys, "ID", "left")
-    key = F.when(F.col("encryption_key").isNull(), F.raise_error(F.lit("stored row without a key"))) \
-        .otherwise(F.col("encryption_key"))
-    return joined.withColumn("EMAIL", fernet.decrypt(F.col("EMAIL"), key)).select(*COLUMNS)
+    material = keys.select("ID", fernet.key_material(F.col("encryption_key")).alias("_km"))
+    joined = split_join(rows, material, "ID", "left")
+    km = F.when(F.col("_km").isNull(), F.raise_error(F.lit("stored row without a key"))).otherwise(F.col("_km"))
+    return joined.withColumn("EMAIL", fernet.decrypt_with(F.col("EMAIL"), km)).select(*COLUMNS)
 
 
 def _protect(spark: SparkSession, folder: str) -> Protected:

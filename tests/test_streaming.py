@@ -110,8 +110,10 @@ def test_stream_publish_matches_catalog_in_clear(spark, sf001, scratch, feed_dir
     final_keys = {r.placeId: r.encryption_key for r in current_keys(spark, keys).collect()}
     assert all(final_keys[k] == v for k, v in first_keys.items())
     pub = jobs.read_batches(spark, out, jobs.PUBLISHED_COLUMNS)
-    clear = pub.join(current_keys(spark, keys), "placeId") \
-        .withColumn("address", decrypt_struct_fields(F.col("address"), F.col("encryption_key"))) \
+    from feedloom.plans.privacy import MATERIAL, with_key_material
+
+    clear = pub.join(with_key_material(current_keys(spark, keys)), "placeId") \
+        .withColumn("address", decrypt_struct_fields(F.col("address"), F.col(MATERIAL))) \
         .select(*jobs.PUBLISHED_COLUMNS)
     from feedloom.plans.keys import classify_keys
 
