@@ -18,15 +18,37 @@ HOT_FRACTION = 0.01
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> list:
-    """Keys holding at least ``hot_fraction`` of the rows (never more than 1/hot_fraction)."""
-    total = df.count()
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key (NULL included), combined on the map side: one row per distinct key."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def hot_from_counts(counts: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> list:
+    """Keys of a ``key_counts`` table holding at least ``hot_fraction`` of all rows."""
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return []
     threshold = max(1, int(total * hot_fraction))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     limit = int(1 / hot_fraction) + 1
-    return [r[key] for r in counts.where(F.col("_n") >= threshold).limit(limit).collect()]
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_n") >= threshold)).limit(limit)
+    return [r[key] for r in hot.collect()]
+
+
+def hot_keys(df: DataFrame, key: str, hot_fraction: float = HOT_FRACTION) -> list:
+    """Keys holding at least ``hot_fraction`` of the rows (never more than 1/hot_fraction)."""
+    return hot_from_counts(key_counts(df, key), key, hot_fraction)
+
+
+def semi_join_small(big: DataFrame, small_keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``big`` whose key is (or, with 'left_anti', is not) in ``small_keys``.
+
+    The key list is broadcast when its size is within bound, so the large side is filtered
+    in place without a shuffle; otherwise both sides are shuffled.
+    """
+    keys = small_keys.select(key).distinct()
+    if keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    return big.join(keys, key, how)
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",

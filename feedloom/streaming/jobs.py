@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import split_join
+from feedloom.operators.joins import key_counts
 from feedloom.operators.latest import latest_per_key
 from feedloom.plans.current import CURRENT_COLUMNS, CURRENT_PLACES_SQL, EVENT_ORDER, PLACE_KEY
 from feedloom.plans.keys import current_keys, store_refreshed_keys, stored_key_rows
 from feedloom.plans.places import catalog_base
-from feedloom.plans.privacy import MATERIAL, encrypt_struct_fields, with_key_material
+from feedloom.plans.publish import seal_rows
 from feedloom.sources import snapshots
 from feedloom.sources.feeds import FEEDS_SQL
 from feedloom.streaming.feeds import feeds_stream, run_to_end
@@ -168,18 +168,14 @@ def publish_batch(spark: SparkSession, initial_keys: DataFrame, key_store: str,
     """
     version = epoch + 1
     rows = catalog_base(batch).select(*PUBLISHED_COLUMNS)
+    ids = rows.select("placeId").where(F.col("placeId").isNotNull()).distinct()
     keys = current_keys(spark, key_store, version=version)
     if keys is None:
         stored = stored_key_rows(spark, key_store, before=version)
         stored = initial_keys if stored is None else stored
-        ids = rows.select("placeId").where(F.col("placeId").isNotNull()).distinct()
         keys = store_refreshed_keys(spark, stored, ids, key_store, version=version).select("placeId", "encryption_key")
-    joined = split_join(rows, with_key_material(keys), "placeId", "left")
-    joined.where(F.col(MATERIAL).isNull()).drop(MATERIAL) \
-        .write.mode("overwrite").parquet(join(quarantine, f"batch={epoch}"))
-    sealed = joined.where(F.col(MATERIAL).isNotNull()).withColumn(
-        "address", encrypt_struct_fields(F.col("address"), F.col(MATERIAL))
-    ).drop(MATERIAL).withColumn("batch", F.lit(epoch))
+    counts = key_counts(rows, "placeId")
+    sealed = seal_rows(rows, keys, counts, join(quarantine, f"batch={epoch}")).withColumn("batch", F.lit(epoch))
     sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("brand", "batch").parquet(output)
 
