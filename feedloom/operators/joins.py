@@ -68,3 +68,16 @@ def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     hot_part = big.where(is_hot).join(F.broadcast(small_hot), key, how)
     cold_part = big.where(~is_hot).join(small.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def keyed_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", hot: list | None = None,
+               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a per-key table (keys, key material) onto large data.
+
+    When the small side's row count is within ``max_broadcast_rows`` (checked, not assumed)
+    it is broadcast and the large side is joined where it lies, with no shuffle of its wide
+    rows. A larger per-key table is joined by ``split_join``, hot keys apart.
+    """
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), key, how)
+    return split_join(big, small, key, how, hot=hot)

@@ -20,6 +20,7 @@ from feedloom.operators.encoding import (
     Vocabulary, fit_array_vocabulary, fit_vocabulary, index_of, multi_hot, one_hot_vector,
 )
 from feedloom.sources.feeds import BRANDS, FEEDS_SQL, SERVICE_BRANDS, union_feeds
+from feedloom.operators.partitions import spread
 from feedloom.workspace import shared_dir
 
 
@@ -158,7 +159,7 @@ def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFram
     explodes only the service of each combination, and the output explodes the rest.
     """
     shared_dir(spark)
-    groups = combination_groups(union_feeds(spark, folder, brands)).checkpoint(eager=True)
+    groups = combination_groups(spread(union_feeds(spark, folder, brands))).checkpoint(eager=True)
     services = groups.select(F.explode("_combos.handoverServices").alias("handoverServices"))
     vocab = fit_vocabulary(services, "handoverServices")
     return add_service_codes(explode_groups(groups), vocab)

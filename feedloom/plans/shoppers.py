@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import fernet
-from feedloom.operators.joins import split_join
+from feedloom.operators.joins import keyed_join
 from feedloom.plans.keys import classify_keys
 from feedloom.sources.files import save_table
 from feedloom.workspace import join, run_dir, table_name
@@ -40,7 +40,7 @@ def protect_emails(spark: SparkSession, shoppers: DataFrame, keys: DataFrame, na
     Rows whose ID has no usable key are withheld; their number is reported.
     """
     material = keys.select("ID", fernet.key_material(F.col("encryption_key")).alias("_km"))
-    joined = split_join(shoppers.select(*COLUMNS), material, "ID", "left")
+    joined = keyed_join(shoppers.select(*COLUMNS), material, "ID", "left")
     withheld = joined.where(F.col("_km").isNull()).count()
     sealed = joined.where(F.col("_km").isNotNull()).withColumn(
         "EMAIL", fernet.encrypt_with(F.col("EMAIL"), F.col("_km"))
@@ -52,7 +52,7 @@ def reveal_emails(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
     """The protected table read by name, e-mails verified and decrypted per customer."""
     rows = spark.table(name)
     material = keys.select("ID", fernet.key_material(F.col("encryption_key")).alias("_km"))
-    joined = split_join(rows, material, "ID", "left")
+    joined = keyed_join(rows, material, "ID", "left")
     km = F.when(F.col("_km").isNull(), F.raise_error(F.lit("stored row without a key"))).otherwise(F.col("_km"))
     return joined.withColumn("EMAIL", fernet.decrypt_with(F.col("EMAIL"), km)).select(*COLUMNS)
 
