@@ -100,3 +100,19 @@ def test_catalog_table_replaces_schema(spark, sf001):
     df = storage.catalog_table_roundtrip(spark, sf001)
     assert df.columns == ["brand", "placeId", "postal_code", "province"]
     assert df.count() == places.places_catalog(spark, sf001).count()
+
+
+def test_current_places_publish_round_trip(spark, sf001, scratch):
+    from feedloom.plans.current import current_records
+    from feedloom.plans.keys import classify_keys
+    from feedloom.plans.places import catalog_base
+    from feedloom.sources.feeds import union_feeds
+
+    keys, out = os.path.join(scratch, "keys"), os.path.join(scratch, "out")
+    published = publish.publish_current_places(spark, sf001, key_store=keys, output=out)
+    cols = published.columns
+    back = publish.reveal(spark, out, keys, cols)
+    conflicting = classify_keys(spark.read.parquet(f"{sf001}/place_keys.parquet"), "placeId")[1]
+    want = catalog_base(current_records(union_feeds(spark, sf001))).join(conflicting, "placeId", "left_anti")
+    assert rows_of(back.drop("handoverServices_flags")) == rows_of(want.select(*[c for c in cols if c != "handoverServices_flags"]))
+    assert published.select("brand", "placeId").distinct().count() == published.count()
