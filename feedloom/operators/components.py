@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.joins import keyed_join
 from feedloom.workspace import shared_dir
 
 MAX_ROUNDS = 200
@@ -31,7 +32,8 @@ def connected_groups(spark: SparkSession, edges: DataFrame, node: list[str], lab
     labels = edges.groupBy(*node).agg(F.min(label).alias("_lab")).checkpoint()
     for _ in range(max_rounds):
         hub_lab = edges.join(labels, node).groupBy(hub).agg(F.min("_lab").alias("_hlab"))
-        new = edges.join(hub_lab, hub).groupBy(*node).agg(F.min("_hlab").alias("_new"))
+        # A hub shared by many nodes is a hot key of this join: broadcast or split it off.
+        new = keyed_join(edges, hub_lab, hub).groupBy(*node).agg(F.min("_hlab").alias("_new"))
         new = new.join(labels, node).select(*node, F.least("_new", "_lab").alias("_lab"),
                                             (F.col("_new") < F.col("_lab")).alias("_changed"))
         new = new.checkpoint()
