@@ -73,3 +73,50 @@ def test_latest_per_key_counts_and_ties(spark):
     df = spark.createDataFrame(rows, "k string, e int, d int, v string")
     got = rows_of(latest.latest_per_key(df, ["k"], ["e", "d"], count_as="n"))
     assert got == [("a", 2, 1, "y", 3), ("b", 1, 5, "z", 1)]
+
+
+def test_conform_matches_fields_by_name(spark):
+    from pyspark.sql import types as T
+
+    from feedloom.operators.conform import SchemaConflict, conform
+
+    # Built drifted rows: struct fields reordered and one missing, an extra column, a NULL struct.
+    target = T.StructType([
+        T.StructField("s", T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()),
+                                         T.StructField("c", T.DoubleType())])),
+        T.StructField("n", T.LongType()),
+    ])
+    df = spark.createDataFrame([(("x", 1), 5, "extra"), (None, 6, "e")], "s struct<b:string,a:bigint>, n bigint, z string")
+    out = conform(df, target)
+    assert out.schema == target
+    assert rows_of(out) == sorted([((1, "x", None), 5), (None, 6)], key=repr)
+    bad = spark.createDataFrame([("7",)], "n string")
+    with pytest.raises(SchemaConflict):
+        conform(bad, target)
+
+
+def test_vocabulary_ties_follow_code_points(spark):
+    import os
+
+    import duckdb
+
+    from feedloom.operators.encoding import fit_vocabulary
+
+    # At this scale two priorities have equal counts, so the tie-break decides their order.
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "orders.parquet")
+    vocab = fit_vocabulary(spark.read.parquet(path), "o_orderpriority")
+    want = duckdb.sql(f"""SELECT o_orderpriority, count(*) AS c FROM read_parquet('{path}')
+        WHERE o_orderpriority IS NOT NULL GROUP BY 1 ORDER BY c DESC, encode(o_orderpriority)""").fetchall()
+    assert list(zip(vocab.labels, vocab.counts)) == want
+    assert len(set(c for _, c in want)) < len(want)
+
+
+def test_labels_with_dots_and_spaces(spark):
+    from feedloom.operators.encoding import fit_vocabulary, index_of, one_hot_text
+
+    # Built labels: a dot, spaces, a NULL; two labels tie and order by code point.
+    df = spark.createDataFrame([("a.b",), ("a b",), ("a.b",), ("a b",), ("Z",), (None,)], "s string")
+    vocab = fit_vocabulary(df, "s")
+    assert vocab.labels == ("a b", "a.b", "Z")
+    out = {r.s: r.t for r in df.select("s", one_hot_text(index_of(F.col("s"), vocab), vocab).alias("t")).collect()}
+    assert out == {"a b": "(2,[0],[1.0])", "a.b": "(2,[1],[1.0])", "Z": "(2,[],[])", None: None}
