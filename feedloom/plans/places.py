@@ -151,6 +151,12 @@ def add_service_codes(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     )
 
 
+def exploded_groups(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:
+    """The wide table's combination groups, checkpointed to the shared folder."""
+    shared_dir(spark)
+    return combination_groups(spread(union_feeds(spark, folder, brands))).checkpoint(eager=True)
+
+
 def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:
     """The wide flattened table of all feeds with one-hot service codes.
 
@@ -158,8 +164,7 @@ def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFram
     groups (records, not their fan-out) are checkpointed to the shared folder once; the fit
     explodes only the service of each combination, and the output explodes the rest.
     """
-    shared_dir(spark)
-    groups = combination_groups(spread(union_feeds(spark, folder, brands))).checkpoint(eager=True)
+    groups = exploded_groups(spark, folder, brands)
     services = groups.select(F.explode("_combos.handoverServices").alias("handoverServices"))
     vocab = fit_vocabulary(services, "handoverServices")
     return add_service_codes(explode_groups(groups), vocab)
@@ -177,8 +182,8 @@ def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: rows as delivered, distinct rows, distinct places, and wide-table rows.
 
     The first three come from one aggregation per feed over whole rows (each distinct row's
-    group carries its multiplicity); the last is counted on the wide table's checkpoint,
-    which the explode writes anyway, so no stage is recomputed for counting.
+    group carries its multiplicity); the last sums the combination counts of the wide table's
+    checkpointed groups, so the wide rows are never materialised for counting.
     """
     from feedloom.operators.conform import union_all
     from feedloom.sources.feeds import read_feed
@@ -192,7 +197,8 @@ def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct("placeId").alias("places"),
         ))
-    exploded = places_exploded(spark, folder).groupBy("brand").agg(F.count(F.lit(1)).alias("exploded_rows"))
+    exploded = exploded_groups(spark, folder).groupBy("brand").agg(
+        F.sum(F.size("_combos")).cast("bigint").alias("exploded_rows"))
     return union_all(per_brand).join(exploded, "brand", "left").select(
         "brand", "feed_rows", "distinct_rows", "places",
         F.coalesce("exploded_rows", F.lit(0).cast("bigint")).alias("exploded_rows"),
@@ -200,8 +206,13 @@ def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def single_row_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Place ids occurring in exactly one row of the wide table, over all brands together."""
-    rows = places_exploded(spark, folder).groupBy("placeId").agg(F.count(F.lit(1)).alias("row_count"))
+    """Place ids occurring in exactly one row of the wide table, over all brands together.
+
+    A place's wide rows are the combinations of its groups, so they are counted without
+    exploding them.
+    """
+    rows = exploded_groups(spark, folder).groupBy("placeId").agg(
+        F.sum(F.size("_combos")).cast("bigint").alias("row_count"))
     return rows.where(F.col("row_count") == 1)
 
 
