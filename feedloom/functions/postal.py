@@ -78,22 +78,22 @@ PROVINCE_NUMBER_SQL = """(CASE
   WHEN length(ltrim(trim({code}, ' '), '0')) > 9 THEN -1
   ELSE CAST(ltrim(trim({code}, ' '), '0') AS INTEGER) END)"""
 PROVINCE_CASE_SQL = """(CASE
-  WHEN {n} BETWEEN 1000 AND 1299 THEN 'Brussel'
-  WHEN {n} BETWEEN 1300 AND 1499 THEN 'Waals-Brabant'
-  WHEN {n} BETWEEN 1500 AND 1999 THEN 'Vlaams-Brabant'
-  WHEN {n} BETWEEN 3000 AND 3499 THEN 'Vlaams-Brabant'
-  WHEN {n} BETWEEN 2000 AND 2999 THEN 'Antwerpen'
-  WHEN {n} BETWEEN 3500 AND 3999 THEN 'Limburg'
-  WHEN {n} BETWEEN 4000 AND 4999 THEN 'Luik'
-  WHEN {n} BETWEEN 5000 AND 5999 THEN 'Namen'
-  WHEN {n} BETWEEN 6000 AND 6599 THEN 'Henegouwen'
-  WHEN {n} BETWEEN 7000 AND 7999 THEN 'Henegouwen'
-  WHEN {n} BETWEEN 6600 AND 6999 THEN 'Luxemburg'
-  WHEN {n} BETWEEN 8000 AND 8999 THEN 'West-Vlaanderen'
-  WHEN {n} BETWEEN 9000 AND 9999 THEN 'Oost-Vlaanderen'
+  WHEN {n} >= 1000 AND {n} {le} 1299 THEN 'Brussel'
+  WHEN {n} >= 1300 AND {n} {le} 1499 THEN 'Waals-Brabant'
+  WHEN {n} >= 1500 AND {n} {le} 1999 THEN 'Vlaams-Brabant'
+  WHEN {n} >= 3000 AND {n} {le} 3499 THEN 'Vlaams-Brabant'
+  WHEN {n} >= 2000 AND {n} {le} 2999 THEN 'Antwerpen'
+  WHEN {n} >= 3500 AND {n} {le} 3999 THEN 'Limburg'
+  WHEN {n} >= 4000 AND {n} {le} 4999 THEN 'Luik'
+  WHEN {n} >= 5000 AND {n} {le} 5999 THEN 'Namen'
+  WHEN {n} >= 6000 AND {n} {le} 6599 THEN 'Henegouwen'
+  WHEN {n} >= 7000 AND {n} {le} 7999 THEN 'Henegouwen'
+  WHEN {n} >= 6600 AND {n} {le} 6999 THEN 'Luxemburg'
+  WHEN {n} >= 8000 AND {n} {le} 8999 THEN 'West-Vlaanderen'
+  WHEN {n} >= 9000 AND {n} {le} 9999 THEN 'Oost-Vlaanderen'
   END)"""
 
 
-def province_sql(code: str) -> str:
-    """DuckDB text of the inclusive province rule for the SQL expression ``code``."""
-    return PROVINCE_CASE_SQL.format(n=PROVINCE_NUMBER_SQL.format(code=code))
+def province_sql(code: str, upper_inclusive: bool = True) -> str:
+    """DuckDB text of the province rule for the SQL expression ``code``."""
+    return PROVINCE_CASE_SQL.format(n=PROVINCE_NUMBER_SQL.format(code=code), le="<=" if upper_inclusive else "<")

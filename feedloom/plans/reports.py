@@ -240,3 +240,10 @@ def province_lookup_compat(spark: SparkSession, folder: str) -> DataFrame:
     """As ``province_lookup`` with upper bounds excluded and ' ' when nothing matches."""
     codes = _distinct_postal_codes(spark, folder)
     return codes.withColumn("province", province(F.col("postalcode"), upper_inclusive=False, default=" "))
+
+
+# DuckDB cross-check of province_lookup_compat: upper bounds excluded, ' ' when unmatched.
+PROVINCE_LOOKUP_COMPAT_SQL = f"""
+SELECT postalcode, coalesce({province_sql('postalcode', upper_inclusive=False)}, ' ') AS province
+FROM (SELECT DISTINCT address.postalcode AS postalcode FROM ({FEEDS_SQL}))
+"""

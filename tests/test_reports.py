@@ -11,6 +11,7 @@ CASES = [
     (reports.partner_counts_by_brand, reports.PARTNER_COUNTS_BY_BRAND_SQL),
     (reports.active_counts_sql, reports.ACTIVE_COUNTS_SQL),
     (reports.province_lookup, reports.PROVINCE_LOOKUP_SQL),
+    (reports.province_lookup_compat, reports.PROVINCE_LOOKUP_COMPAT_SQL),
 ]
 
 
