@@ -82,3 +82,33 @@ def test_quality_profile_counts(spark, odd):
     assert (hs.nulls, hs.empties, hs.blanks) == (want[3], want[4], None)
     assert ("ZUNO", "handoverServices") not in rows
     assert rows[("TIKO", "temporaryClosures")].empties is not None
+
+
+def _profile_sql(folder):
+    """DuckDB text profiling every field of every feed, built from each file's own schema."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    parts = []
+    for brand in ("VELA", "ORBA", "TIKO", "PRAM", "ZUNO"):
+        table = f"places_{brand.lower()}"
+        schema = pq.read_schema(os.path.join(folder, f"{table}.parquet"))
+        for field in schema:
+            subs = [(f"{field.name}.{c.name}", f'"{field.name}"."{c.name}"', c.type) for c in field.type] \
+                if pa.types.is_struct(field.type) else [(field.name, f'"{field.name}"', field.type)]
+            for path, expr, typ in subs:
+                blanks = f"count(*) FILTER (WHERE regexp_full_match({expr}, ' *'))" \
+                    if pa.types.is_string(typ) else "CAST(NULL AS BIGINT)"
+                empties = f"count(*) FILTER (WHERE len({expr}) = 0)" \
+                    if pa.types.is_list(typ) else "CAST(NULL AS BIGINT)"
+                parts.append(f"SELECT '{brand}', '{path}', count(*), count(*) FILTER (WHERE {expr} IS NULL), "
+                             f"{blanks}, {empties} FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quality_profile_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(reports.feed_quality_profile(spark, folder), folder, _profile_sql(folder))
