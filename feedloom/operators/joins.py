@@ -14,8 +14,31 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the large side's rows.
 HOT_FRACTION = 0.01
-# Most small-side rows that may be broadcast for the hot keys.
+# Most small-side rows, and bytes (estimated from the values), that may be broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def within_bound(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of values.
+
+    One aggregation over the (small) frame: text and binary values count their length,
+    other values 8 bytes; nested values count their JSON text.
+    """
+    from pyspark.sql import types as T
+
+    sizes = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.length(c), F.lit(0)))
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            sizes.append(F.coalesce(F.length(F.to_json(c)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes.cast("bigint")).alias("b")).first()
+    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -46,7 +69,7 @@ def semi_join_small(big: DataFrame, small_keys: DataFrame, key: str, how: str =
     in place without a shuffle; otherwise both sides are shuffled.
     """
     keys = small_keys.select(key).distinct()
-    if keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    if within_bound(keys):
         keys = F.broadcast(keys)
     return big.join(keys, key, how)
 
@@ -62,8 +85,7 @@ def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     small_hot = small.where(is_hot)
-    n = small_hot.limit(MAX_BROADCAST_ROWS + 1).count()
-    if n > MAX_BROADCAST_ROWS:
+    if not within_bound(small_hot):
         return big.join(small, key, how)
     hot_part = big.where(is_hot).join(F.broadcast(small_hot), key, how)
     cold_part = big.where(~is_hot).join(small.where(~is_hot), key, how)
@@ -74,10 +96,11 @@ def keyed_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", h
                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join a per-key table (keys, key material) onto large data.
 
-    When the small side's row count is within ``max_broadcast_rows`` (checked, not assumed)
-    it is broadcast and the large side is joined where it lies, with no shuffle of its wide
-    rows. A larger per-key table is joined by ``split_join``, hot keys apart.
+    When the small side is within ``max_broadcast_rows`` rows and ``MAX_BROADCAST_BYTES``
+    (checked, not assumed) it is broadcast and the large side is joined where it lies, with
+    no shuffle of its wide rows. A larger per-key table is joined by ``split_join``, hot keys
+    apart.
     """
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if within_bound(small, max_broadcast_rows):
         return big.join(F.broadcast(small), key, how)
     return split_join(big, small, key, how, hot=hot)
