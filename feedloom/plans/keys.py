@@ -179,3 +179,11 @@ SELECT brand, count(*) AS places, count(*) FILTER (WHERE n = 1) AS with_key,
        (SELECT count(*) FROM per WHERE n = 1 AND placeId NOT IN (SELECT placeId FROM places)) AS orphan_keys
 FROM places LEFT JOIN per USING (placeId) GROUP BY brand
 """
+
+# Ids whose valid stored keys all agree (usable) and ids with two different valid keys.
+USABLE_PLACE_IDS_SQL = f"""
+SELECT placeId FROM place_keys WHERE {_VALID_KEY_SQL} GROUP BY placeId HAVING count(DISTINCT encryption_key) = 1
+"""
+CONFLICTING_PLACE_IDS_SQL = f"""
+SELECT placeId FROM place_keys WHERE {_VALID_KEY_SQL} GROUP BY placeId HAVING count(DISTINCT encryption_key) > 1
+"""

@@ -264,3 +264,34 @@ d AS (
 SELECT d.brand, d.n AS feed_rows, d.dn AS distinct_rows, d.p AS places, coalesce(e.exploded_rows, 0) AS exploded_rows
 FROM d LEFT JOIN e USING (brand)
 """
+
+
+# DuckDB cross-checks of the two merged tables, vocabularies included.
+_SERVICE_VOCABULARY_SQL = f"""
+SELECT list(s ORDER BY n DESC, encode(s)) AS labels FROM (
+  SELECT s, count(*) AS n FROM (
+    SELECT unnest(list_distinct(list_filter(handoverServices,
+                  lambda x: NOT (x IS NULL OR regexp_full_match(x, ' *'))))) AS s
+    FROM ({FEEDS_SQL}))
+  GROUP BY s)
+"""
+PLACES_CATALOG_SQL = f"""
+SELECT f.* EXCLUDE (placeSearchOpeningHours), f.address.postalcode AS postal_code,
+       {province_sql('f.address.postalcode')} AS province,
+       f.geoCoordinates.latitude AS lat, f.geoCoordinates.longitude AS lon,
+       list_transform(coalesce(v.labels, []), lambda l: CASE WHEN list_contains(coalesce(f.handoverServices, []), l)
+                      THEN 1 ELSE 0 END) AS handoverServices_flags
+FROM ({FEEDS_SQL}) f, ({_SERVICE_VOCABULARY_SQL}) v
+"""
+PLACES_EXPLODED_SQL = f"""
+WITH r AS ({PLACES_EXPLODED_ROWS_SQL}),
+v AS (SELECT list(handoverServices ORDER BY n DESC, encode(handoverServices)) AS labels FROM (
+        SELECT handoverServices, count(*) AS n FROM r WHERE handoverServices IS NOT NULL GROUP BY 1))
+SELECT r.*,
+       CAST(list_position(v.labels, r.handoverServices) - 1 AS DOUBLE) AS handoverServices_numeric,
+       CASE WHEN r.handoverServices IS NULL THEN NULL
+            ELSE list_transform(range(len(v.labels) - 1), lambda i: CASE
+                 WHEN i = list_position(v.labels, r.handoverServices) - 1 THEN 1.0 ELSE 0.0 END) END
+         AS handoverServices_onehot
+FROM r, v
+"""

@@ -96,3 +96,9 @@ FROM shoppers
 WHERE EMAIL IS NOT NULL AND trim(EMAIL, ' ') <> '' AND contains(EMAIL, '@')
 GROUP BY 1 HAVING count(DISTINCT ID) >= 2
 """
+REVEAL_SHOPPER_EMAILS_SQL = """
+SELECT ID, EMAIL, customer_pseudo_id FROM shoppers WHERE ID IN (
+  SELECT ID FROM shopper_keys WHERE ID IS NOT NULL
+    AND coalesce(regexp_full_match(encryption_key, '[A-Za-z0-9_-]{43}='), false)
+  GROUP BY ID HAVING count(DISTINCT encryption_key) = 1)
+"""

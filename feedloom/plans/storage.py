@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.plans.places import catalog_base, places_catalog
-from feedloom.sources.feeds import union_feeds
+from feedloom.functions.postal import province_sql
+from feedloom.sources.feeds import FEEDS_SQL, union_feeds
 from feedloom.sources.files import read_key_csv, read_partitioned, save_table, write_key_csv, write_partitioned
 from feedloom.workspace import join, run_dir, table_name
 
@@ -44,3 +45,12 @@ def read_published_partitions(spark: SparkSession, path: str, brands: list[str]
     """A brand-partitioned table with brand recovered from the folders; only the folders of
     ``brands`` are read when given."""
     return read_partitioned(spark, path, values=brands)
+
+
+# DuckDB cross-checks.
+WRITE_CATALOG_BY_BRAND_SQL = f"SELECT brand, count(*) AS row_count FROM ({FEEDS_SQL}) GROUP BY brand"
+WRITE_PLACE_KEYS_CSV_SQL = "SELECT placeId, encryption_key FROM place_keys"
+CATALOG_TABLE_ROUNDTRIP_SQL = f"""
+SELECT brand, placeId, address.postalcode AS postal_code, {province_sql('address.postalcode')} AS province
+FROM ({FEEDS_SQL})
+"""

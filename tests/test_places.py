@@ -81,3 +81,10 @@ def test_drift_that_cannot_conform_is_refused(spark, scratch):
     assert d2["ensign.id"] == "null_fill"
     assert rows_of(nested)
     assert os.path.isdir(scratch)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_merged_tables_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(places.places_catalog(spark, folder), folder, places.PLACES_CATALOG_SQL)
+    assert_same(places.places_exploded(spark, folder), folder, places.PLACES_EXPLODED_SQL)

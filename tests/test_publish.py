@@ -116,3 +116,14 @@ def test_current_places_publish_round_trip(spark, sf001, scratch):
     want = catalog_base(current_records(union_feeds(spark, sf001))).join(conflicting, "placeId", "left_anti")
     assert rows_of(back.drop("handoverServices_flags")) == rows_of(want.select(*[c for c in cols if c != "handoverServices_flags"]))
     assert published.select("brand", "placeId").distinct().count() == published.count()
+
+
+def test_oracles_of_round_trips(spark, odd):
+    from feedloom.plans import privacy
+
+    assert_same(publish.reveal_published_places(spark, odd), odd, publish.REVEAL_PUBLISHED_PLACES_SQL)
+    assert_same(privacy.decrypt_address_fields(spark, odd), odd, privacy.DECRYPT_ADDRESS_FIELDS_SQL)
+    assert_same(shoppers.reveal_shopper_emails(spark, odd), odd, shoppers.REVEAL_SHOPPER_EMAILS_SQL)
+    assert_same(storage.write_catalog_by_brand(spark, odd), odd, storage.WRITE_CATALOG_BY_BRAND_SQL)
+    assert_same(storage.write_place_keys_csv(spark, odd), odd, storage.WRITE_PLACE_KEYS_CSV_SQL)
+    assert_same(storage.catalog_table_roundtrip(spark, odd), odd, storage.CATALOG_TABLE_ROUNDTRIP_SQL)
