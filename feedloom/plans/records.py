@@ -18,6 +18,7 @@ from feedloom.operators.nested import (
     array_presence, explode_distinct, flatten_closures as closure_rows,
     flatten_opening_hours as hours_rows, flatten_struct, non_blank_positions,
 )
+from feedloom.functions.postal import province_sql
 from feedloom.plans.places import catalog_base
 from feedloom.schema import ROW_ID_COLUMNS
 from feedloom.sources.feeds import (
@@ -246,3 +247,10 @@ def _feed(folder: str, brand: str) -> str:
     from feedloom.sources.feeds import feed_path
 
     return feed_path(folder, brand)
+
+
+PREVIEW_PLACES_SQL = f"""
+SELECT brand, placeId, extractedAt, deliveredAt, commercialName, address.postalcode AS postal_code,
+       {province_sql('address.postalcode')} AS province
+FROM ({FEEDS_SQL}) ORDER BY brand, placeId, extractedAt, deliveredAt LIMIT 20
+"""

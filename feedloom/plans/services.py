@@ -106,3 +106,47 @@ def service_encoder_reuse(spark: SparkSession, folder: str, cutoff: str = "2026-
     stored = load_vocabulary(spark, path).select("service", "service_index")
     late = rows.where(F.col("extractedAt") >= cut)
     return late.join(F.broadcast(stored), "service", "left").select(*ROW_ID_COLUMNS, "service", "service_index")
+
+
+_NON_BLANK = "lambda x: NOT (x IS NULL OR regexp_full_match(x, ' *'))"
+_SERVICE_ROWS_SQL = f"""
+SELECT brand, placeId, extractedAt, deliveredAt,
+       unnest(list_distinct(list_filter(handoverServices, {_NON_BLANK}))) AS service
+FROM ({FEEDS_SQL}) WHERE brand IN ('VELA', 'ORBA', 'TIKO')
+"""
+_LABELS_SQL = """SELECT list(service ORDER BY n DESC, encode(service)) AS labels FROM (
+  SELECT service, count(*) AS n FROM ({rows}) GROUP BY service)"""
+SERVICE_ONE_HOT_VECTOR_SQL = f"""
+SELECT r.*, CAST(list_position(v.labels, r.service) - 1 AS DOUBLE) AS service_index,
+       list_transform(range(len(v.labels) - 1), lambda i: CASE
+         WHEN i = list_position(v.labels, r.service) - 1 THEN 1.0 ELSE 0.0 END) AS service_vector
+FROM ({_SERVICE_ROWS_SQL}) r, ({_LABELS_SQL.format(rows=_SERVICE_ROWS_SQL)}) v
+"""
+SERVICE_MULTI_HOT_SQL = f"""
+SELECT f.brand, f.placeId, f.extractedAt, f.deliveredAt,
+       list_transform(v.labels, lambda l: CASE WHEN list_contains(coalesce(f.handoverServices, []), l)
+                      THEN 1 ELSE 0 END) AS handoverServices_flags
+FROM ({FEEDS_SQL}) f, ({_LABELS_SQL.format(rows=_SERVICE_ROWS_SQL)}) v
+"""
+_ELEMENT_ROWS_SQL = f"""
+SELECT brand, placeId, extractedAt, deliveredAt,
+       unnest(CASE WHEN coalesce(len(handoverServices), 0) = 0 THEN [NULL] ELSE handoverServices END) AS service
+FROM ({FEEDS_SQL}) WHERE brand IN ('VELA', 'ORBA', 'TIKO')
+"""
+SERVICE_ONE_HOT_ENCODE_SQL = f"""
+WITH r AS ({_ELEMENT_ROWS_SQL}),
+v AS ({_LABELS_SQL.format(rows="SELECT DISTINCT * FROM r WHERE NOT (service IS NULL OR regexp_full_match(service, ' *'))")}),
+x AS (SELECT r.*, CASE WHEN NOT (r.service IS NULL OR regexp_full_match(r.service, ' *'))
+                       THEN list_position(v.labels, r.service) - 1 END AS i, len(v.labels) AS k FROM r, v)
+SELECT brand, placeId, extractedAt, deliveredAt, service,
+       CASE WHEN i IS NOT NULL THEN printf('%d.0', i) END AS service_numeric,
+       CASE WHEN i IS NULL THEN NULL WHEN i < k - 1 THEN printf('(%d,[%d],[1.0])', k - 1, i)
+            ELSE printf('(%d,[],[])', k - 1) END AS service_onehot
+FROM x
+"""
+SERVICE_ENCODER_REUSE_SQL = f"""
+WITH r AS ({_SERVICE_ROWS_SQL}),
+v AS ({_LABELS_SQL.format(rows="SELECT * FROM r WHERE extractedAt < TIMESTAMPTZ '2026-04-01 00:00:00+00'")})
+SELECT r.*, CAST(nullif(list_position(v.labels, r.service), 0) - 1 AS DOUBLE) AS service_index
+FROM r, v WHERE r.extractedAt >= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""

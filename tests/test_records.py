@@ -36,3 +36,7 @@ def test_preview_is_ordered_prefix(spark, sf001):
     assert len(rows) == 7
     keys = [(r.brand, r.placeId, r.extractedAt, r.deliveredAt) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_preview_matches_sql(spark, sf001):
+    assert_same(records.preview_places(spark, sf001), sf001, records.PREVIEW_PLACES_SQL)

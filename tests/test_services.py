@@ -77,3 +77,12 @@ def test_encoder_reuse_uses_stored_vocabulary(spark, sf001, scratch):
     for r in out.collect():
         assert r.extractedAt.isoformat() >= "2026-04-01"
         assert r.service_index == stored.get(r.service)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_encoders_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(services.service_one_hot_vector(spark, folder), folder, services.SERVICE_ONE_HOT_VECTOR_SQL)
+    assert_same(services.service_one_hot_encode(spark, folder), folder, services.SERVICE_ONE_HOT_ENCODE_SQL)
+    assert_same(services.service_multi_hot(spark, folder), folder, services.SERVICE_MULTI_HOT_SQL)
+    assert_same(services.service_encoder_reuse(spark, folder), folder, services.SERVICE_ENCODER_REUSE_SQL)
