@@ -118,7 +118,7 @@ def test_current_places_publish_round_trip(spark, sf001, scratch):
     assert published.select("brand", "placeId").distinct().count() == published.count()
 
 
-def test_oracles_of_round_trips(spark, odd):
+def test_round_trips_match_sql(spark, odd):
     from feedloom.plans import privacy
 
     assert_same(publish.reveal_published_places(spark, odd), odd, publish.REVEAL_PUBLISHED_PLACES_SQL)
