@@ -215,3 +215,28 @@ SELECT province, service, count(*) AS places FROM (
   FROM ({CURRENT_PLACES_SQL}))
 GROUP BY ALL
 """
+
+
+def stale_places(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Current places whose latest extraction is more than ``days`` older than the newest
+    extraction of their brand's feed: branches a feed has stopped reporting.
+
+    The newest extraction per brand is an aggregation to one row per brand, joined back as a
+    broadcast (its size is the number of brands).
+    """
+    cur = _current(spark, folder).select("brand", "placeId", "commercialName", "extractedAt", "deliveries")
+    newest = cur.groupBy("brand").agg(F.max("extractedAt").alias("_newest"))
+    lag_days = (F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("extractedAt"))) / F.lit(86_400_000_000.0)
+    out = cur.join(F.broadcast(newest), "brand").withColumn("days_behind", lag_days)
+    return out.where(F.col("days_behind") > days).select(
+        "brand", "placeId", "commercialName", F.col("extractedAt").alias("last_extracted"), "days_behind", "deliveries")
+
+
+STALE_PLACES_SQL = f"""
+WITH c AS ({CURRENT_PLACES_SQL}),
+n AS (SELECT brand, max(extractedAt) AS newest FROM c GROUP BY brand)
+SELECT c.brand, c.placeId, c.commercialName, c.extractedAt AS last_extracted,
+       (epoch_us(n.newest) - epoch_us(c.extractedAt)) / 86400000000.0 AS days_behind, c.deliveries
+FROM c JOIN n USING (brand)
+WHERE (epoch_us(n.newest) - epoch_us(c.extractedAt)) / 86400000000.0 > 30
+"""

@@ -117,3 +117,15 @@ def test_link_groups_against_union_find(spark, request, which):
     got = {(r.brand, r.placeId): (r.group_id, r.group_size)
            for r in current.link_same_location_places(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stale_places_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = current.stale_places(spark, folder)
+    if which == "odd":
+        got = got.drop("commercialName")
+        sql = f"SELECT * EXCLUDE (commercialName) FROM ({current.STALE_PLACES_SQL})"
+    else:
+        sql = current.STALE_PLACES_SQL
+    assert_same(got, folder, sql)
