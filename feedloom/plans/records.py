@@ -22,7 +22,7 @@ from feedloom.functions.postal import province_sql
 from feedloom.plans.places import catalog_base
 from feedloom.schema import ROW_ID_COLUMNS
 from feedloom.sources.feeds import (
-    BRANDS, FEEDS_SQL, HOURS_BRANDS, SERVICE_BRANDS, conformed_feed, read_feed, union_feeds,
+    BRANDS, FEEDS_SQL, HOURS_BRANDS, SERVICE_BRANDS, conformed_feed, feed_path, read_feed, union_feeds,
 )
 
 IDS = ", ".join(ROW_ID_COLUMNS)
@@ -244,8 +244,6 @@ DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM places_vela"
 
 
 def _feed(folder: str, brand: str) -> str:
-    from feedloom.sources.feeds import feed_path
-
     return feed_path(folder, brand)
 
 

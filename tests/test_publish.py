@@ -2,7 +2,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedloom.functions import fernet
 from feedloom.plans import places, publish, shoppers, storage
 from helpers import assert_same, duckdb_rows, rows_of
 
