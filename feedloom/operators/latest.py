@@ -34,9 +34,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], count_as: s
     return out.select(*cols)
 
 
-def hour_bucket(ts: str) -> Column:
-    """Whole UTC hours since the epoch."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)).cast("bigint")
+def hour_bucket(ts: str, seconds: int = 3600) -> Column:
+    """Whole periods of ``seconds`` (default one hour) since the epoch, in UTC."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
 def _neighbour(df: DataFrame, keys: list[str], order: list[str], bucket: Column, values: list[str],
@@ -46,7 +46,7 @@ def _neighbour(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
     ordered = [F.col(o).desc() for o in order] if forward else [F.col(o).asc() for o in order]
     w_in = Window.partitionBy(*keys, b).orderBy(*ordered)
     state = F.struct(F.lit(True).alias("_exists"), *[F.col(v).alias(v) for v in values])
-    step = F.lag(state) .over(w_in)
+    step = F.lag(state).over(w_in)
     data = data.withColumn("_rank", F.row_number().over(w_in)).withColumn("_nb", step)
 
     edge = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], state.alias("_s"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.postal import province, province_sql
 from feedloom.functions.text import distinct_non_blank, utc_timestamp
-from feedloom.operators.latest import latest_per_key, next_in_order, previous_in_order
+from feedloom.operators.latest import hour_bucket, latest_per_key, next_in_order, previous_in_order
 from feedloom.plans.reports import opening_minutes
 from feedloom.schema import TAGGED_COLUMNS
 from feedloom.sources import snapshots
@@ -57,18 +57,21 @@ STATE = ["isActive", "sourceStatus", "temporaryClosures"]
 HISTORY_COLUMNS = ["brand", "placeId", *STATE, "valid_from", "valid_to", "is_current"]
 
 
-def history_from_rows(state_rows: DataFrame) -> DataFrame:
+def history_from_rows(state_rows: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Versions of (isActive, sourceStatus, temporaryClosures) per place from distinct state rows.
 
     A version starts at a row whose state differs from the previous row's (in extraction,
-    then delivery order); it ends where the next version starts.
+    then delivery order); it ends where the next version starts. Rows are windowed per place
+    and period of ``bucket_seconds`` of extraction time; a shorter period splits a place that
+    delivers in bursts over more tasks.
     """
     cols = [*PLACE_KEY, *EVENT_ORDER, *STATE]
     rows = state_rows.select(*cols).distinct()
-    rows = previous_in_order(rows, PLACE_KEY, EVENT_ORDER, STATE)
+    bucket = hour_bucket("extractedAt", bucket_seconds)
+    rows = previous_in_order(rows, PLACE_KEY, EVENT_ORDER, STATE, bucket=bucket)
     same = F.struct(*[F.col(s) for s in STATE]).eqNullSafe(F.struct(*[F.col(f"prev_{s}") for s in STATE]))
     starts = rows.where(~F.col("prev_exists") | ~same).select(*PLACE_KEY, *EVENT_ORDER, *STATE)
-    starts = next_in_order(starts, PLACE_KEY, EVENT_ORDER, ["extractedAt"])
+    starts = next_in_order(starts, PLACE_KEY, EVENT_ORDER, ["extractedAt"], bucket=bucket)
     return starts.select(
         *PLACE_KEY, *STATE,
         F.col("extractedAt").alias("valid_from"),

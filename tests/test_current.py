@@ -129,3 +129,12 @@ def test_stale_places_match_sql(spark, request, which):
     else:
         sql = current.STALE_PLACES_SQL
     assert_same(got, folder, sql)
+
+
+def test_history_independent_of_bucket_size(spark, sf001):
+    from feedloom.sources.feeds import union_feeds
+
+    rows = union_feeds(spark, sf001)
+    hourly = rows_of(current.history_from_rows(rows))
+    assert rows_of(current.history_from_rows(rows, bucket_seconds=60)) == hourly
+    assert rows_of(current.history_from_rows(rows, bucket_seconds=7 * 86400)) == hourly
