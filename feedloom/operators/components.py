@@ -1,11 +1,12 @@
-"""Connected components over a node-hub graph, by label propagation.
-
-Nodes that share a hub (a location, an id, ...) are linked, so a hub with many nodes costs
-one edge per node instead of one per pair. Each round, a hub takes the smallest label of its
-nodes and a node the smallest label of its hubs; both steps are aggregations with map-side
-combining, so a hub shared by a third of all nodes is no hot spot. Labels are checkpointed
-to the shared folder every round to keep the plan from growing, and the loop stops when no
-label changes (at most the graph's diameter in rounds).
+"""Connected components by star contraction.
+
+``components`` takes plain edges between orderable ids (numbers, texts, structs) and labels
+every node with the smallest id it can reach. Each round rewires all neighbours of a node to
+the smallest id among them, first upwards, then downwards, which roughly halves the depth of
+every chain: the number of rounds grows with the logarithm of the longest chain. Every step
+is an aggregation with map-side combining or a shuffled join that adaptive execution may
+split, so a node with very many neighbours does not land in one task. Edges are checkpointed
+to the shared folder each round, which keeps the plan short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,30 +17,54 @@ from pyspark.sql import functions as F
 from feedloom.operators.joins import keyed_join
 from feedloom.workspace import shared_dir
 
-MAX_ROUNDS = 200
+
+def _state(edges: DataFrame) -> tuple:
+    """Row count and order-free digest of an edge table: equal when nothing changed."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1_000_003))
+                 .first())
+
+
+def _upwards(edges: DataFrame) -> DataFrame:
+    """Link each larger neighbour of a node to the smallest id around that node."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-class NoConvergence(RuntimeError):
-    pass
+def _downwards(edges: DataFrame) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.withColumnRenamed("m", "v")).distinct()
 
 
-def connected_groups(spark: SparkSession, edges: DataFrame, node: list[str], label: str, hub: str,
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node..., group_id, group_size): group_id is the smallest ``label`` in the node's
-    component. ``edges`` holds one row per (node, hub); a node needs at least one edge."""
+def components(spark: SparkSession, edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, root): root is the smallest id reachable from node, for every node that has an
+    edge to another one. Loops, repeated edges and edges with a NULL end change nothing."""
     shared_dir(spark)
-    edges = edges.select(*node, label, hub).distinct().checkpoint()
-    labels = edges.groupBy(*node).agg(F.min(label).alias("_lab")).checkpoint()
-    for _ in range(max_rounds):
-        hub_lab = edges.join(labels, node).groupBy(hub).agg(F.min("_lab").alias("_hlab"))
-        # A hub shared by many nodes is a hot key of this join: broadcast or split it off.
-        new = keyed_join(edges, hub_lab, hub).groupBy(*node).agg(F.min("_hlab").alias("_new"))
-        new = new.join(labels, node).select(*node, F.least("_new", "_lab").alias("_lab"),
-                                            (F.col("_new") < F.col("_lab")).alias("_changed"))
-        new = new.checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            sizes = labels.groupBy("_lab").agg(F.count(F.lit(1)).alias("group_size"))
-            return labels.join(sizes, "_lab").select(*node, F.col("_lab").alias("group_id"), "group_size")
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
+    a, b = F.col(left), F.col(right)
+    now = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    before, state = None, _state(now)
+    while state != before:
+        now = _downwards(_upwards(now)).checkpoint()
+        before, state = state, _state(now)
+    roots = now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+    return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
+
+
+def connected_groups(spark: SparkSession, edges: DataFrame, node: list[str], label: str, hub: str) -> DataFrame:
+    """(node..., group_id, group_size): group_id is the smallest ``label`` in the node's group.
+
+    ``edges`` holds one row per (node, hub); nodes that share a hub are linked. A hub costs one
+    edge per node, to the hub's smallest node, not one per pair.
+    """
+    me = F.struct(F.col(label).alias("label"), *[F.col(c).alias(f"n{i}") for i, c in enumerate(node)])
+    members = edges.where(F.col(hub).isNotNull()).select(me.alias("id"), F.col(hub).alias("hub")).distinct().checkpoint()
+    leaders = members.groupBy("hub").agg(F.min("id").alias("leader"))
+    links = keyed_join(members, leaders, "hub").select("id", "leader")
+    roots = components(spark, links, "id", "leader")
+    nodes = edges.select(me.alias("node")).distinct()
+    labelled = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")).checkpoint()
+    sizes = labelled.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
+    return keyed_join(labelled, sizes, "root").select(
+        *[F.col(f"node.n{i}").alias(c) for i, c in enumerate(node)], F.col("root.label").alias("group_id"), "group_size")
