@@ -22,7 +22,7 @@ WEIGHTS = (5, 2, 1)
 # No source is repeated more often than this.
 MAX_EPOCHS = 3
 # Documents that one range of a source's order holds, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def words(text: Column) -> Column:

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.llm import exact, mixing, packing, quality
+from feedloom.llm import embeddings, exact, mixing, near, packing, quality
 from feedloom.workspace import join
 
 
@@ -37,3 +37,13 @@ def packing_windows(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones."""
     return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents; the smallest id of each group stays."""
+    return near.near_duplicates(spark, table(spark, folder, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors whose cosine is at least 0.95."""
+    return embeddings.linked_vectors(spark, table(spark, folder, "embeddings"))
