@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.rows import keep_one_each
 from feedloom.workspace import shared_dir
 
 FANOUT = 16
@@ -62,6 +63,4 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, keep: str = "smallest
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` with one row of each distinct text, columns unchanged."""
-    stays = exact_duplicates(spark, docs, keep).where("kept").select(F.col("doc_id").alias("_stays")).distinct()
-    kept = docs.join(stays, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return keep_one_each(docs, exact_duplicates(spark, docs, keep))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators.joins import keyed_join
 from feedloom.workspace import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -97,10 +98,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFram
     """The mixed corpus itself, with the columns of ``docs``: a document appears once per pass
     that takes it whole, and once cut after its last taken word where a budget ends inside it.
     Documents without words, or beyond their source's budget, are left out."""
-    taken = mix(spark, docs, **options).where("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken").distinct()
-    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    left = (F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
+    taken = mix(spark, docs, **options).where("taken > 0").select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")).distinct()
+    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
+    rows = keyed_join(docs, taken.checkpoint(), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
     pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.when(left < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), left), "")).otherwise(F.col("text"))
+    cut = F.when(left < F.col("_size"), F.array_join(F.slice(pieces, F.lit(1), left), "")).otherwise(F.col("text"))
     return rows.withColumn("text", cut).select(*docs.columns)

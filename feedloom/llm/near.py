@@ -24,7 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.rows import keep_one_each
 from feedloom.operators.components import components
+from feedloom.operators.joins import semi_join_small
 from feedloom.workspace import run_dir, shared_dir
 
 SHINGLE_WORDS = 5
@@ -190,9 +192,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        with_bags = pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")).dropDuplicates(["a"]), "a").join(
-            bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")).dropDuplicates(["b"]), "b")
-        found = with_bags.mapInArrow(_verified(similarity), "a bigint, b bigint").checkpoint()
+        asked = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
+        wanted = semi_join_small(bags, asked, "doc_id")
+        with_bags = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a").join(
+            wanted.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
+        found = with_bags.mapInArrow(_verified(similarity), "a bigint, b bigint").distinct().checkpoint()
         new = found.count()
         links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
@@ -210,5 +214,4 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged."""
-    stays = near_duplicates(spark, docs, similarity).where("kept").select(F.col("doc_id").alias("_stays")).distinct()
-    return docs.join(stays, F.col("doc_id") == F.col("_stays"), "left_semi").dropDuplicates(["doc_id"])
+    return keep_one_each(docs, near_duplicates(spark, docs, similarity))

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.llm import embeddings, exact, mixing, near, packing, quality
+from feedloom.llm import embeddings, exact, mixing, near, packing, quality, repeats
 from feedloom.workspace import join
 
 
@@ -47,3 +47,8 @@ def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors whose cosine is at least 0.95."""
     return embeddings.linked_vectors(spark, table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(spark, table(spark, folder, "documents"))
