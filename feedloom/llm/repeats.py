@@ -35,6 +35,8 @@ FRAGMENT_WINDOWS = 128
 SHARD_FRAGMENTS = 20_000
 # Names with more fragments than this are dealt out window by window.
 CROWDED = 50_000
+# Fragments a task remembers before it starts afresh.
+FOUND_FRAGMENTS = 500_000
 # Bytes whose windows are named at once.
 BLOCK_BYTES = 1_000_000
 # No byte of a UTF-8 text; ends every fragment.
@@ -180,13 +182,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
     A byte goes when a string of ``length`` bytes covers it that also starts earlier: in a
     document with a smaller doc_id, or before it in the same one. Strings are judged on the
     texts as they came in and never cross documents. A null text is empty; repeated rows of a
-    doc_id are not told apart, so ids must be unique. ``with_text`` adds the bytes that stay.
+    doc_id are not told apart, so ids must be
+    unique; rows without one are left out. ``with_text`` adds the bytes that stay.
     Other columns of ``docs`` are ignored.
     """
     shared_dir(spark)
     if length < 2 * KMER:
         raise ValueError(f"length must be at least {2 * KMER}")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below shuffle this same projection, so Spark moves the texts once.
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where(
+        "doc_id IS NOT NULL")
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,17 +202,19 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
 
     named = texts.mapInArrow(names, "doc_id bigint, name bigint")
     again = named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = named.join(again, "name").select("doc_id", "name", (F.col("n") > CROWDED).alias("crowded")).distinct().checkpoint()
-    shards = max(1, -(-shared.count() // SHARD_FRAGMENTS))
+    shared = named.join(again, "name").select("doc_id", "name", (F.col("n") > CROWDED).alias("crowded")).distinct()
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("crowded"), F.col("name"))).alias("names"),
-                                          F.collect_list(F.when(F.col("crowded"), F.col("name"))).alias("crowded"))
+                                          F.collect_list(F.when(F.col("crowded"), F.col("name"))).alias("crowded")).checkpoint()
+    many = wanted.agg(F.sum(F.size("names") + F.size("crowded"))).first()[0] or 0
+    shards = -(-many // SHARD_FRAGMENTS) or 1
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for rows, block in _blocks(batch):
                 owner, at, windows, name = named_fragments(block, length)
-                name, found, out = name.view(np.int64), {}, []
+                name, out = name.view(np.int64), []
                 cut = np.searchsorted(owner, np.arange(len(block) + 1))
                 for k in np.argsort(ids[rows], kind="stable").tolist():
                     doc, text, mine = int(ids[rows[k]]), block[k], slice(cut[k], cut[k + 1])
@@ -217,11 +224,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
                                                        name[mine][some].tolist(), crowded[some].tolist()):
                         for a, w in [(start + j, 1) for j in range(many)] if split else [(start, many)]:
                             content = text[a:a + w + length - 1]
-                            # Of equal fragments read together only the earliest moves with its text.
-                            known = content in found
-                            found[content] = True
+                            # Of equal fragments in one task, only those before all others move with their text.
+                            digest = xxhash.xxh3_128_intdigest(content)
+                            known = found.get(digest, (doc, a)) < (doc, a)
+                            if not known:
+                                found[digest] = (doc, a)
                             window = xxhash.xxh3_64_intdigest(content) - 2**63 if split else key
                             out.append((window, doc, a, w, None if known else content))
+                if len(found) > FOUND_FRAGMENTS:
+                    found.clear()
                 if out:
                     columns = [pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.binary()))]
                     yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "at", "windows", "content"])
