@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.llm import embeddings, exact, mixing, near, packing, quality, repeats
+from feedloom.llm import context_mixing, embeddings, exact, mixing, near, packing, quality, repeats
 from feedloom.workspace import join
 
 
@@ -52,3 +52,8 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes that occur earlier."""
     return repeats.remove_repeats(spark, table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under the mixed model and under plain word counts."""
+    return context_mixing.score_texts(spark, table(spark, folder, "documents"))

@@ -38,7 +38,7 @@ CROWDED = 50_000
 # Fragments a task remembers before it starts afresh.
 FOUND_FRAGMENTS = 500_000
 # Bytes whose windows are named at once.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 50_000
 # No byte of a UTF-8 text; ends every fragment.
 END = 0xFF
 _BYTE_HASH = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
