@@ -29,7 +29,7 @@ from feedloom.llm.near import scramble
 from feedloom.workspace import shared_dir
 
 LENGTH = 100
-KMER = 32
+KMER = 24  # a multiple of 8
 # Windows in a fragment at most, and fragments in a shard, about.
 FRAGMENT_WINDOWS = 128
 SHARD_FRAGMENTS = 20_000
@@ -52,9 +52,12 @@ def named_fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarra
     if len(value) < length:
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64))
     step, factor = 1, 0x9E3779B97F4A7C15
-    while step < KMER:  # hash of 2k bytes from those of k bytes
+    while step < 8:  # hash of 2k bytes from those of k bytes
         value = value[:-step] * np.uint64(factor) + value[step:]
         step, factor = 2 * step, factor * factor % 2**64
+    eight, value = value, value[:len(value) - KMER + 8]
+    for k in range(8, KMER, 8):
+        value = value * np.uint64(factor) + eight[k:k + len(value)]
     value = scramble(value)
     span, step = length - KMER + 1, 1
     while 2 * step <= span:  # smallest hash of the k-mers in each window
