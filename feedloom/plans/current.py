@@ -61,17 +61,17 @@ def history_from_rows(state_rows: DataFrame, bucket_seconds: int = 3600) -> Data
     """Versions of (isActive, sourceStatus, temporaryClosures) per place from distinct state rows.
 
     A version starts at a row whose state differs from the previous row's (in extraction,
-    then delivery order); it ends where the next version starts. Rows are windowed per place
+    then delivery order, then by the state itself); it ends where the next version starts. Rows are windowed per place
     and period of ``bucket_seconds`` of extraction time; a shorter period splits a place that
     delivers in bursts over more tasks.
     """
     cols = [*PLACE_KEY, *EVENT_ORDER, *STATE]
     rows = state_rows.select(*cols).distinct()
     bucket = hour_bucket("extractedAt", bucket_seconds)
-    rows = previous_in_order(rows, PLACE_KEY, EVENT_ORDER, STATE, bucket=bucket)
+    rows = previous_in_order(rows, PLACE_KEY, [*EVENT_ORDER, *STATE], STATE, bucket=bucket)
     same = F.struct(*[F.col(s) for s in STATE]).eqNullSafe(F.struct(*[F.col(f"prev_{s}") for s in STATE]))
     starts = rows.where(~F.col("prev_exists") | ~same).select(*PLACE_KEY, *EVENT_ORDER, *STATE)
-    starts = next_in_order(starts, PLACE_KEY, EVENT_ORDER, ["extractedAt"], bucket=bucket)
+    starts = next_in_order(starts, PLACE_KEY, [*EVENT_ORDER, *STATE], ["extractedAt"], bucket=bucket)
     return starts.select(
         *PLACE_KEY, *STATE,
         F.col("extractedAt").alias("valid_from"),

@@ -84,55 +84,44 @@ def refresh_keys(stored: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFr
 
 
 def store_refreshed_keys(spark: SparkSession, stored: DataFrame, ids: DataFrame, store: str,
-                         id_col: str = "placeId", version: int | None = None) -> DataFrame:
+                         id_col: str = "placeId", source: str | None = None) -> DataFrame:
     """Refresh keys and commit them as the next version of the key store; return the
     committed table (id, encryption_key, is_new) as read back from storage.
 
-    The quarantine is written next to the version it belongs to.
+    The quarantine is written first, next to the version it belongs to: a run that stops
+    before the keys are committed leaves the previous version and its quarantine in force.
     """
     table, quarantine = refresh_keys(stored, ids, id_col)
-    if version is None:
-        versions = snapshots.committed_versions(spark, store)
-        version = (versions[-1] if versions else 0) + 1
-    path = snapshots.version_path(store, version)
+    path = snapshots.next_path(spark, store, source)
+    quarantine.write.mode("overwrite").parquet(_quarantine_path(path))
     # Keys and the new-id flag are written together, so the flag describes the same draw.
     write_key_csv(table.select(id_col, "encryption_key", F.col("is_new").cast("string").alias("is_new")), path,
                   extra=True)
-    quarantine.write.mode("overwrite").parquet(_quarantine_path(store, version))
     back = read_key_csv(spark, path, id_col=id_col, extra=True)
     return back.withColumn("is_new", F.col("is_new") == F.lit("true"))
 
 
-def _quarantine_path(store: str, version: int) -> str:
-    return join(store, f"quarantine_v{version:06d}")
+def _quarantine_path(version_path: str) -> str:
+    store, _, name = version_path.rpartition("/")
+    return join(store, f"quarantine_{name}")
 
 
-def stored_key_rows(spark: SparkSession, store: str, id_col: str = "placeId",
-                    before: int | None = None) -> DataFrame | None:
+def stored_key_rows(spark: SparkSession, store: str, id_col: str = "placeId") -> DataFrame | None:
     """What the next refresh starts from: the committed keys plus the rows quarantined with
     them, so an id whose stored keys conflict stays quarantined on every later run instead of
-    drawing a fresh key. ``before`` limits the choice to versions older than it."""
-    versions = [v for v in snapshots.committed_versions(spark, store) if before is None or v < before]
-    if not versions:
+    drawing a fresh key."""
+    path = snapshots.latest_path(spark, store)
+    if path is None:
         return None
-    version = versions[-1]
-    keys = read_key_csv(spark, snapshots.version_path(store, version), id_col=id_col, extra=True) \
-        .select(id_col, "encryption_key")
-    held = spark.read.parquet(_quarantine_path(store, version)).select(id_col, "encryption_key")
-    return keys.unionByName(held)
+    keys = read_key_csv(spark, path, id_col=id_col, extra=True).select(id_col, "encryption_key")
+    return keys.unionByName(spark.read.parquet(_quarantine_path(path)).select(id_col, "encryption_key"))
 
 
-def current_keys(spark: SparkSession, store: str, id_col: str = "placeId",
-                 version: int | None = None) -> DataFrame | None:
+def current_keys(spark: SparkSession, store: str, id_col: str = "placeId", source: str | None = None) -> DataFrame | None:
     """The committed key table of a key store (id, encryption_key), or None: the newest
-    version, or exactly ``version``."""
-    versions = snapshots.committed_versions(spark, store)
-    if version is not None:
-        versions = [v for v in versions if v == version]
-    if not versions:
-        return None
-    return read_key_csv(spark, snapshots.version_path(store, versions[-1]), id_col=id_col, extra=True) \
-        .select(id_col, "encryption_key")
+    version, or the one made from ``source``."""
+    path = snapshots.path_from(spark, store, source) if source else snapshots.latest_path(spark, store)
+    return read_key_csv(spark, path, id_col=id_col, extra=True).select(id_col, "encryption_key") if path else None
 
 
 def refresh_place_keys(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

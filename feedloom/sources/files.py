@@ -23,7 +23,8 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": _EMPTY_MARK,
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
 }
 
 
@@ -40,12 +41,17 @@ def write_key_csv(keys: DataFrame, path: str, extra: bool = False) -> None:
 
 
 def read_key_csv(spark: SparkSession, path: str, id_col: str = "placeId", extra: bool = False) -> DataFrame:
-    """Read a CSV key table with declared types (id bigint, encryption_key string)."""
-    df = spark.read.schema(key_schema(id_col, extra)).options(**_CSV_READ).csv(path)
-    return df.withColumns({
-        f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
-        for f in df.schema.fields if isinstance(f.dataType, T.StringType)
-    })
+    """Read a CSV key table with declared types (id bigint, encryption_key string).
+
+    A malformed row fails the job; the error never quotes the row, which may hold a key.
+    """
+    schema = key_schema(id_col, extra)
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())])).options(**_CSV_READ).csv(path)
+    refuse = F.raise_error(F.lit("the stored key table holds a malformed row"))
+    return df.select(*[
+        F.when(F.col("_malformed").isNotNull(), refuse.cast(f.dataType)).when(F.col(f.name).cast("string") == _EMPTY_MARK, F.lit("").cast(f.dataType))
+        .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "brand") -> None:

@@ -2,7 +2,8 @@
 under the table's root (``v=000001``, ``v=000002``, ...), and readers take the highest one
 whose write committed (Spark's ``_SUCCESS`` marker). A job that stops half-way leaves an
 uncommitted folder that readers ignore, so the previous version stays the table; rewriting a
-version after a retry overwrites only that version's own folder.
+version after a retry overwrites only that version's own folder. A version may carry the name
+of the input it was made from, which tells a repeated input from a new one.
 """
 
 from __future__ import annotations
@@ -20,51 +21,51 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write committed, ascending."""
+def _committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, folder name) of the versions under ``root`` whose write committed, ascending."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+        number = name.removeprefix(_PREFIX).partition("-")[0]
+        if st.isDirectory() and name.startswith(_PREFIX) and number.isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append((int(number), name))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return join(root, f"{_PREFIX}{version:06d}")
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return [number for number, _ in _committed(spark, root)]
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version, or None when the table has none."""
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None."""
+    versions = _committed(spark, root)
+    return join(root, versions[-1][1]) if versions else None
 
 
-def write_next(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the next version and return it read back from storage."""
-    versions = committed_versions(spark, root)
-    path = version_path(root, (versions[-1] if versions else 0) + 1)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+def next_path(spark: SparkSession, root: str, source: str | None = None) -> str:
+    """Folder for the next version; ``source`` names what the version is made from."""
+    versions = _committed(spark, root)
+    name = f"{_PREFIX}{(versions[-1][0] if versions else 0) + 1:06d}"
+    return join(root, f"{name}-{source}" if source else name)
 
 
-def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    return version in committed_versions(spark, root)
+def path_from(spark: SparkSession, root: str, source: str) -> str | None:
+    """Folder of the committed version made from ``source``, or None."""
+    return next((join(root, name) for _, name in _committed(spark, root) if name.partition("-")[2] == source), None)
 
 
-def read_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    """The newest committed version older than ``version``, or None."""
-    older = [v for v in committed_versions(spark, root) if v < version]
-    return spark.read.parquet(version_path(root, older[-1])) if older else None
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version, or None when the table has none."""
+    path = latest_path(spark, root)
+    return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as exactly ``version`` (replacing an uncommitted attempt of it)."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+def write_next(spark: SparkSession, df: DataFrame, root: str, source: str | None = None) -> DataFrame:
+    """Write ``df`` as the next version and return it read back from storage."""
+    path = next_path(spark, root, source)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -32,6 +32,13 @@ from feedloom.workspace import join, run_dir
 LATE_AFTER_SECONDS = 48 * 3600
 
 
+def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """Names one batch of one stream: the id kept in the stream's checkpoint, and the epoch.
+    A replayed batch has the name it had before; a new checkpoint starts a new stream."""
+    kept = spark.read.text(join(checkpoint, "metadata")).select(F.get_json_object("value", "$.id")).first()[0]
+    return f"{kept}-{epoch}"
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = False):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(once=True) if trigger_once else writer.trigger(availableNow=True)
@@ -40,24 +47,23 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = Fal
 
 # Current places.
 
-def upsert_current_batch(spark: SparkSession, store: str, batch: DataFrame, epoch: int) -> None:
-    """Merge one batch into the current table as version ``epoch + 1``; a replayed batch
-    whose version is committed already is skipped."""
-    version = epoch + 1
-    if snapshots.is_committed(spark, store, version):
+def upsert_current_batch(spark: SparkSession, store: str, batch: DataFrame, name: str) -> None:
+    """Merge one batch into the current table as its next version; a replayed batch that is
+    merged already is skipped."""
+    if snapshots.path_from(spark, store, name):
         return
     incoming = batch.withColumn("_n", F.lit(1).cast("bigint"))
-    base = snapshots.read_before(spark, store, version)
+    base = snapshots.read_latest(spark, store)
     if base is not None:
         incoming = base.withColumnRenamed("deliveries", "_n").select(*incoming.columns).unionByName(incoming)
     merged = latest_per_key(incoming, PLACE_KEY, EVENT_ORDER, count_as="deliveries", count_from="_n")
-    snapshots.write_version(merged.select(*CURRENT_COLUMNS), store, version)
+    snapshots.write_next(spark, merged.select(*CURRENT_COLUMNS), store, name)
 
 
 def run_current_places(spark: SparkSession, sources, store: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger_once: bool = False) -> None:
     stream = feeds_stream(spark, sources, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(_start(stream, lambda b, e: upsert_current_batch(spark, store, b, e), checkpoint, trigger_once))
+    run_to_end(_start(stream, lambda b, e: upsert_current_batch(spark, store, b, batch_name(spark, checkpoint, e)), checkpoint, trigger_once))
 
 
 def stream_current_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,19 +88,18 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     return counted.select("brand", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows")
 
 
-def upsert_counts_batch(spark: SparkSession, store: str, batch: DataFrame, epoch: int) -> None:
+def upsert_counts_batch(spark: SparkSession, store: str, batch: DataFrame, name: str) -> None:
     """Replace the counts of the windows updated in this batch (update mode sends each
-    changed window with its full count). A replayed batch whose version is committed is
-    still drained, because the window state of a stateful batch commits only when every
+    changed window with its full count). A replayed batch that is merged already is still
+    drained, because the window state of a stateful batch commits only when every
     partition has been read."""
-    version = epoch + 1
-    if snapshots.is_committed(spark, store, version):
+    if snapshots.path_from(spark, store, name):
         batch.write.format("noop").mode("overwrite").save()
         return
-    base = snapshots.read_before(spark, store, version)
+    base = snapshots.read_latest(spark, store)
     merged = batch if base is None else base.join(batch.select(*COUNT_KEY), COUNT_KEY, "left_anti") \
         .unionByName(batch)
-    snapshots.write_version(merged, store, version)
+    snapshots.write_next(spark, merged, store, name)
 
 
 def run_delivery_counts(spark: SparkSession, sources, store: str, checkpoint: str,
@@ -102,7 +107,7 @@ def run_delivery_counts(spark: SparkSession, sources, store: str, checkpoint: st
     stream = hourly_counts(feeds_stream(spark, sources, max_files_per_trigger=max_files_per_trigger,
                                         lateness=LATENESS))
     writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda b, e: upsert_counts_batch(spark, store, b, e)).option("checkpointLocation", checkpoint)
+        lambda b, e: upsert_counts_batch(spark, store, b, batch_name(spark, checkpoint, e))).option("checkpointLocation", checkpoint)
     writer = writer.trigger(once=True) if trigger_once else writer.trigger(availableNow=True)
     run_to_end(writer.start())
 
@@ -123,18 +128,18 @@ def _lag():
     return (F.unix_micros("deliveredAt") - F.unix_micros("extractedAt")) / F.lit(1_000_000.0)
 
 
-def route_late_batch(spark: SparkSession, quarantine: str, store: str, batch: DataFrame, epoch: int) -> None:
+def route_late_batch(spark: SparkSession, quarantine: str, store: str, batch: DataFrame, name: str) -> None:
     """Late rows to the quarantine (one folder per batch); on-time rows upserted as current."""
     late = F.col("lag_seconds") > LATE_AFTER_SECONDS
     rows = batch.withColumn("lag_seconds", _lag())
-    rows.where(late).select(*LATE_COLUMNS).write.mode("overwrite").parquet(join(quarantine, f"batch={epoch}"))
-    upsert_current_batch(spark, store, rows.where(~late).drop("lag_seconds"), epoch)
+    rows.where(late).select(*LATE_COLUMNS).write.mode("overwrite").parquet(join(quarantine, f"batch={name}"))
+    upsert_current_batch(spark, store, rows.where(~late).drop("lag_seconds"), name)
 
 
 def run_late_quarantine(spark: SparkSession, sources, quarantine: str, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, trigger_once: bool = False) -> None:
     stream = feeds_stream(spark, sources, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(_start(stream, lambda b, e: route_late_batch(spark, quarantine, store, b, e),
+    run_to_end(_start(stream, lambda b, e: route_late_batch(spark, quarantine, store, b, batch_name(spark, checkpoint, e)),
                       checkpoint, trigger_once))
 
 
@@ -159,23 +164,22 @@ PUBLISHED_COLUMNS = [
 
 
 def publish_batch(spark: SparkSession, initial_keys: DataFrame, key_store: str, output: str, quarantine: str,
-                  batch: DataFrame, epoch: int) -> None:
+                  batch: DataFrame, name: str) -> None:
     """Key, encrypt and add one batch of catalog rows.
 
-    The key table version for this batch (``epoch + 1``) is committed before any row is
+    The key table version for this batch is committed before any row is
     written; a replayed batch reuses that committed version, so no id ever gets two keys.
     The batch's rows replace only their own (brand, batch) folders of the output.
     """
-    version = epoch + 1
     rows = catalog_base(batch).select(*PUBLISHED_COLUMNS)
     ids = rows.select("placeId").where(F.col("placeId").isNotNull()).distinct()
-    keys = current_keys(spark, key_store, version=version)
+    keys = current_keys(spark, key_store, source=name)
     if keys is None:
-        stored = stored_key_rows(spark, key_store, before=version)
+        stored = stored_key_rows(spark, key_store)
         stored = initial_keys if stored is None else stored
-        keys = store_refreshed_keys(spark, stored, ids, key_store, version=version).select("placeId", "encryption_key")
+        keys = store_refreshed_keys(spark, stored, ids, key_store, source=name).select("placeId", "encryption_key")
     counts = key_counts(rows, "placeId")
-    sealed = seal_rows(rows, keys, counts, join(quarantine, f"batch={epoch}")).withColumn("batch", F.lit(epoch))
+    sealed = seal_rows(rows, keys, counts, join(quarantine, f"batch={name}")).withColumn("batch", F.lit(name))
     sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("brand", "batch").parquet(output)
 
@@ -186,7 +190,7 @@ def run_publish(spark: SparkSession, sources, initial_keys: DataFrame, key_store
     stream = feeds_stream(spark, sources, max_files_per_trigger=max_files_per_trigger)
 
     def handler(batch, epoch):
-        publish_batch(spark, initial_keys, key_store, output, quarantine, batch, epoch)
+        publish_batch(spark, initial_keys, key_store, output, quarantine, batch, batch_name(spark, checkpoint, epoch))
 
     run_to_end(_start(stream, handler, checkpoint, trigger_once))
 

@@ -138,3 +138,16 @@ def test_history_independent_of_bucket_size(spark, sf001):
     hourly = rows_of(current.history_from_rows(rows))
     assert rows_of(current.history_from_rows(rows, bucket_seconds=60)) == hourly
     assert rows_of(current.history_from_rows(rows, bucket_seconds=7 * 86400)) == hourly
+
+
+def test_history_orders_tied_deliveries_by_state(spark):
+    import datetime as dt
+
+    from feedloom.plans.current import history_from_rows
+
+    at = lambda h: dt.datetime(2026, 1, 5, h)
+    rows = [("VELA", 1, at(10), at(10), True, s, None) for s in ("B", "A")] + [("VELA", 1, at(12), at(12), True, "A", None)]
+    frame = spark.createDataFrame(rows, "brand string, placeId long, extractedAt timestamp, deliveredAt timestamp, "
+                                        "isActive boolean, sourceStatus string, temporaryClosures array<string>")
+    got = sorted(history_from_rows(frame).collect(), key=lambda r: (r.valid_from, r.is_current, r.valid_to or at(23)))
+    assert [r.sourceStatus for r in got] == ["A", "B", "A"] and [r.is_current for r in got] == [False, False, True]

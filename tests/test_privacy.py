@@ -142,3 +142,38 @@ def test_generated_keys_are_stored_and_distinct(spark, sf001, scratch):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rows))
     with open(next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv"))) as fh:
         assert fh.readline().strip() == "placeId,encryption_key"
+
+
+def test_malformed_key_row_fails_without_showing_the_key(spark, scratch):
+    import os
+
+    import pytest
+
+    from feedloom.sources.files import read_key_csv
+
+    path = os.path.join(scratch, "keys.csv")
+    with open(path, "w") as f:  # made-up keys
+        f.write("placeId,encryption_key\n1,first\nnot a number,SECRETKEY,extra\n")
+    with pytest.raises(Exception) as failure:
+        read_key_csv(spark, path).collect()
+    assert "malformed" in str(failure.value) and "SECRETKEY" not in str(failure.value)
+
+
+def test_key_store_survives_a_stop_before_the_keys_are_committed(spark, sf001, scratch, monkeypatch):
+    import os
+
+    import pytest
+
+    from feedloom.plans import keys
+
+    store = os.path.join(scratch, "store")
+    before = {r.placeId: r.encryption_key for r in keys.refresh_place_keys(spark, sf001, store).collect()}
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(keys, "write_key_csv", stop)
+        with pytest.raises(RuntimeError):
+            keys.refresh_place_keys(spark, sf001, store)
+    assert {r.placeId: r.encryption_key for r in keys.refresh_place_keys(spark, sf001, store).collect()} == before

@@ -122,3 +122,18 @@ def test_stream_publish_matches_catalog_in_clear(spark, sf001, scratch, feed_dir
         .join(conflicting, "placeId", "left_anti").select(*jobs.PUBLISHED_COLUMNS)
     assert rows_of(clear) == rows_of(want)
     assert reports  # the report module shares the lag arithmetic
+
+
+def test_second_stream_adds_to_the_same_store(spark, sf001, scratch, feed_dir):
+    src, files = feed_dir
+    write_upto(files, 2)
+    store, keys, out, q = (os.path.join(scratch, x) for x in ("cur", "keys", "out", "q"))
+    initial = spark.read.parquet(os.path.join(sf001, "place_keys.parquet"))
+    for n in (1, 2):
+        jobs.run_current_places(spark, src, store, os.path.join(scratch, f"cp{n}"))
+        jobs.run_publish(spark, src, initial, keys, out, q, os.path.join(scratch, f"pub{n}"))
+        total = duckdb_rows(sf001, f"SELECT count(*) FROM ({current.FEEDS_SQL})")[0][0]
+        assert snapshots.read_latest(spark, store).agg({"deliveries": "sum"}).first()[0] == n * total
+        rows = jobs.read_batches(spark, out, jobs.PUBLISHED_COLUMNS).count()
+        first = rows if n == 1 else first
+        assert rows == n * first
