@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Found with probability 1 - (1 - 0.8**6) ** 24, over 0.999, at the least similarity.
 BANDS, BAND_ROWS = 24, 6
-# Characters whose shingles a task holds at once; a longer text is taken alone.
-BLOCK_CHARS = 3_000_000
-CACHE_WORDS = 500_000
+# Bytes of text whose shingles a task holds at once; a longer text is taken alone.
+BLOCK_BYTES = 500_000
+CACHE_WORDS = 150_000
 
 
 class WordHashes(dict):
@@ -115,12 +116,11 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        held = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
-        for block in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(held)) + 1):
+        held = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+        for block in np.split(np.arange(len(held)), np.flatnonzero(np.diff(held)) + 1):
             if not len(block):
                 continue
-            part = [texts[i] for i in block]
+            part = batch["text"].slice(block[0], len(block)).to_pylist()
             doc, shingle = shingle_bags(part, hashes)
             cut = np.searchsorted(doc, np.arange(len(part) + 1))
             keys = band_keys(signatures(doc, shingle, len(part)))
