@@ -7,9 +7,10 @@ a document are taken, arrivals later than the latest of them cannot matter and t
 stop. Two documents agree in a register with their probability Jaccard similarity.
 
 Signatures are cut into bands. Documents that share a band meet through one leader of the
-band, not pair by pair; each such pair is verified on the full shingle bags. Bands whose
-members are still apart elect other leaders, until a round finds no further link. Groups are
-the connected components of the verified links.
+band, not pair by pair; each such pair is verified on the full shingle bags. A leader has then
+met all members of its band and leaves it. Bands whose members are still in several groups
+elect more leaders each time, until none is left, so every two documents that share a band are
+compared or already in one group. Groups are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -157,6 +158,21 @@ def _verified(similarity: float):
     return run
 
 
+def _unsettled(members: DataFrame, groups: DataFrame | None, leading: int) -> DataFrame:
+    """The members of bands that still hold several groups: band, id, root, leads.
+
+    About ``leading`` members of a band lead it, at least one; the smallest id always does, so
+    that the bands of a group tend to agree. In a band of no more members, all lead.
+    """
+    placed = members.withColumn("root", F.col("id")) if groups is None else members.join(
+        groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("root", "id").alias("root"))
+    bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
+                                       F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    draw = F.pmod(F.xxhash64("id", "band"), F.lit(1 << 20)) / (1 << 20)
+    return placed.join(bands, "band").select(
+        "band", "id", "root", ((F.col("id") == F.col("first")) | (draw * F.col("n") < leading - 1) | (F.col("n") <= leading)).alias("leads"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: doc_id, group_id, group_size, kept.
 
@@ -174,21 +190,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     classes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
                                            F.any_value("bands").alias("bands"))
     members = classes.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = members.join(shared, "band").select("band", "id").checkpoint()
     bags = signed.select("doc_id", "bag")
 
-    links = tried = None
-    groups = members.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
-    turn = 0
+    groups = links = tried = None
+    leading = 1
     while True:
-        # A first leader by id, so that all bands of a group tend to agree; later ones at random.
-        order = F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id")
-        placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        leaders = placed.groupBy("band").agg(F.min_by(F.struct("id", "root"), order).alias("leader"),
-                                             F.min("root").alias("least"), F.max("root").alias("most"))
-        pairs = placed.join(leaders.where("least < most"), "band").where("root <> leader.root").select(
-            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+        apart = _unsettled(members, groups, leading).checkpoint()
+        if groups is not None and apart.isEmpty():
+            break
+        leaders = apart.where("leads").select("band", F.col("id").alias("leader"), F.col("root").alias("leader_root"))
+        pairs = apart.join(leaders, "band").where("root <> leader_root").select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
@@ -197,14 +209,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         with_bags = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a").join(
             wanted.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
         found = with_bags.mapInArrow(_verified(similarity), "a bigint, b bigint").distinct().checkpoint()
-        new = found.count()
-        links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        if new:
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
             groups = components(spark, links, "a", "b")
-        turn += 1
-        if not new and turn > 1:
-            break
+        members = apart.where("NOT leads").select("id", "band")
+        leading *= 4
     roots = classes.select("digest", "id", "copies").join(groups, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("group_id"), "copies")
     sizes = roots.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
