@@ -9,15 +9,17 @@ stop. Two documents agree in a register with their probability Jaccard similarit
 Signatures are cut into bands. Documents that share a band meet through one leader of the
 band, not pair by pair; each such pair is verified on the full shingle bags. A leader has then
 met all members of its band and leaves it. Bands whose members are still in several groups
-elect more leaders each time, until none is left, so every two documents that share a band are
-compared or already in one group. Groups are the connected components of the verified links.
+elect a few others, until no band is left or a round finds no further link. A round's pairs
+grow with the number of members, not with its square. A document of a large band can be missed
+if it is close to so few of the others that none of them leads any band they share. Groups are
+the connected components of the verified links.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,17 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.rows import keep_one_each
 from feedloom.operators.components import components
-from feedloom.operators.joins import semi_join_small
+from feedloom.operators.joins import semi_join_small, within_bound
 from feedloom.workspace import run_dir, shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Found with probability 1 - (1 - 0.8**6) ** 24, over 0.999, at the least similarity.
 BANDS, BAND_ROWS = 24, 6
+# Members that lead a band in each round after the first.
+LEADERS = 4
+# Bags of leaders are broadcast up to this many bytes and rows, and shuffled beyond.
+LEADER_BYTES, LEADER_ROWS = 32_000_000, 50_000
 # Bytes of text whose shingles a task holds at once; a longer text is taken alone.
 BLOCK_BYTES = 500_000
 CACHE_WORDS = 150_000
@@ -158,7 +164,7 @@ def _verified(similarity: float):
     return run
 
 
-def _unsettled(members: DataFrame, groups: DataFrame | None, leading: int) -> DataFrame:
+def _unsettled(members: DataFrame, groups: DataFrame | None, leading: int, turn: int) -> DataFrame:
     """The members of bands that still hold several groups: band, id, root, leads.
 
     About ``leading`` members of a band lead it, at least one; the smallest id always does, so
@@ -168,7 +174,7 @@ def _unsettled(members: DataFrame, groups: DataFrame | None, leading: int) -> Da
         groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("root", "id").alias("root"))
     bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
                                        F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    draw = F.pmod(F.xxhash64("id", "band"), F.lit(1 << 20)) / (1 << 20)
+    draw = F.pmod(F.xxhash64("id", "band", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
     return placed.join(bands, "band").select(
         "band", "id", "root", ((F.col("id") == F.col("first")) | (draw * F.col("n") < leading - 1) | (F.col("n") <= leading)).alias("leads"))
 
@@ -193,28 +199,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     bags = signed.select("doc_id", "bag")
 
     groups = links = tried = None
-    leading = 1
-    while True:
-        apart = _unsettled(members, groups, leading).checkpoint()
-        if groups is not None and apart.isEmpty():
+    for turn in count():
+        apart = _unsettled(members, groups, LEADERS if turn else 1, turn).checkpoint()
+        if turn and apart.isEmpty():
             break
         leaders = apart.where("leads").select("band", F.col("id").alias("leader"), F.col("root").alias("leader_root"))
-        pairs = apart.join(leaders, "band").where("root <> leader_root").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        pairs = apart.join(leaders, "band").where("root <> leader_root AND (NOT leads OR id > leader)").select(
+            F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        asked = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
-        wanted = semi_join_small(bags, asked, "doc_id")
-        with_bags = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a").join(
-            wanted.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
+        asked, led = (semi_join_small(bags, pairs.select(F.col(c).alias("doc_id")), "doc_id").select(
+            F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}")) for c in "ab")
+        if within_bound(led, LEADER_ROWS, LEADER_BYTES):
+            led = F.broadcast(led)
+        with_bags = pairs.join(asked, "a").join(led, "b")
         found = with_bags.mapInArrow(_verified(similarity), "a bigint, b bigint").distinct().checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
-        if groups is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = components(spark, links, "a", "b")
+        if turn and found.isEmpty():
+            break
+        links = links.unionByName(found) if turn else found
+        groups = components(spark, links, "a", "b")
         members = apart.where("NOT leads").select("id", "band")
-        leading *= 4
     roots = classes.select("digest", "id", "copies").join(groups, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("group_id"), "copies")
     sizes = roots.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
