@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.text import distinct_non_blank
+from feedloom.workspace import shared_dir
 
 # Upper bound on vocabulary size: each label becomes one array entry per row.
 MAX_LABELS = 10_000
@@ -67,6 +68,21 @@ def rank_labels(counts: DataFrame, label: str, max_labels: int = MAX_LABELS) ->
     return Vocabulary(tuple(r[label] for r in rows), tuple(int(r["row_count"]) for r in rows))
 
 
+def ranked_labels(spark: SparkSession, counts: DataFrame, label: str, index: str = "service_index") -> DataFrame:
+    """(label, row_count, index) in the order of ``rank_labels``, as a table of any size.
+
+    A range-partitioned sort places the labels; an index is the place within its partition
+    plus the sizes of the partitions before it.
+    """
+    shared_dir(spark)
+    placed = counts.orderBy(F.desc("row_count"), F.asc(label)).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), "_part").select(label, "row_count", place.cast("double").alias(index))
+
+
 def fit_array_vocabulary(df: DataFrame, array_col: str, max_labels: int = MAX_LABELS) -> Vocabulary:
     """Vocabulary of an array column: a label's count is the number of rows containing it."""
     labels = df.select(F.explode(distinct_non_blank(F.col(array_col))).alias("_label"))
@@ -104,7 +120,11 @@ def one_hot_vector(index: Column, vocab: Vocabulary, drop_last: bool = True) ->
 
 def one_hot_text(index: Column, vocab: Vocabulary, drop_last: bool = True) -> Column:
     """Sparse-vector text as MLlib prints it: ``(n,[i],[1.0])``, or ``(n,[],[])`` when dropped."""
-    width = vocab.size - 1 if drop_last else vocab.size
+    return sparse_text(index, vocab.size - 1 if drop_last else vocab.size)
+
+
+def sparse_text(index: Column, width: int) -> Column:
+    """``one_hot_text`` for a vector of ``width`` entries; an index beyond them is all zeros."""
     i = index.cast("int")
     return F.when(index.isNull(), F.lit(None).cast("string")).when(
         i < F.lit(width), F.format_string(f"({width},[%d],[1.0])", i)

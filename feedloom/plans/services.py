@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import distinct_non_blank, is_blank, utc_timestamp
 from feedloom.operators.encoding import (
-    MAX_LABELS, Vocabulary, VocabularyTooLarge, index_of, index_text, label_counts, multi_hot,
-    one_hot_text, one_hot_vector, rank_labels,
+    index_of, index_text, label_counts, multi_hot, one_hot_vector, ranked_labels, sparse_text,
 )
+from feedloom.operators.joins import keyed_join
 from feedloom.plans.places import service_vocabulary
 from feedloom.schema import ROW_ID_COLUMNS
 from feedloom.sources.feeds import FEEDS_SQL, SERVICE_BRANDS, union_feeds
@@ -22,7 +22,7 @@ from feedloom.workspace import join, run_dir
 
 def service_string_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-blank service label, the number of records offering it, and its index."""
-    return service_vocabulary(spark, folder).to_frame(spark)
+    return ranked_labels(spark, label_counts(_service_rows(spark, folder), "service"), "service")
 
 
 SERVICE_STRING_INDEX_SQL = f"""
@@ -61,12 +61,11 @@ def service_one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     df = union_feeds(spark, folder, SERVICE_BRANDS)
     rows = df.select(*ROW_ID_COLUMNS, F.explode_outer("handoverServices").alias("service"))
     labelled = rows.where(~is_blank(F.col("service"))).distinct()
-    vocab = rank_labels(label_counts(labelled, "service"), "service")
-    idx = F.when(~is_blank(F.col("service")), index_of(F.col("service"), vocab))
-    return rows.withColumn("_i", idx).select(
+    ranked = ranked_labels(spark, label_counts(labelled, "service"), "service", "_i")
+    return keyed_join(rows, ranked.select("service", "_i"), "service", "left").select(
         *ROW_ID_COLUMNS, "service",
         F.when(F.col("_i").isNotNull(), index_text(F.col("_i"))).alias("service_numeric"),
-        one_hot_text(F.col("_i"), vocab).alias("service_onehot"),
+        sparse_text(F.col("_i"), ranked.count() - 1).alias("service_onehot"),
     )
 
 
@@ -77,35 +76,21 @@ def service_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*ROW_ID_COLUMNS, multi_hot(F.col("handoverServices"), vocab).alias("handoverServices_flags"))
 
 
-def save_vocabulary(spark: SparkSession, vocab: Vocabulary, path: str) -> None:
-    """Store a fitted vocabulary as Parquet (service, row_count, service_index)."""
-    vocab.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    """A stored vocabulary, checked to be small enough to broadcast."""
-    vocab = spark.read.parquet(path)
-    if vocab.limit(MAX_LABELS + 1).count() > MAX_LABELS:
-        raise VocabularyTooLarge(f"{path} holds more than {MAX_LABELS} labels")
-    return vocab
-
-
 def service_encoder_reuse(spark: SparkSession, folder: str, cutoff: str = "2026-04-01 00:00:00",
                           store: str | None = None) -> DataFrame:
     """Fit the vocabulary on records extracted before ``cutoff`` (UTC), store it, reload it,
     and index the distinct services of later records; unseen labels get NULL.
 
-    The stored vocabulary is joined as a broadcast after its size has been checked.
+    The stored vocabulary is broadcast while its checked size allows it.
     """
     cut = utc_timestamp(cutoff)
     rows = _service_rows(spark, folder)
     early = rows.where(F.col("extractedAt") < cut)
-    vocab = rank_labels(label_counts(early.select("service"), "service"), "service")
     path = store or join(run_dir(spark, "service_vocabulary"), "vocabulary")
-    save_vocabulary(spark, vocab, path)
-    stored = load_vocabulary(spark, path).select("service", "service_index")
+    ranked_labels(spark, label_counts(early, "service"), "service").write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path).select("service", "service_index")
     late = rows.where(F.col("extractedAt") >= cut)
-    return late.join(F.broadcast(stored), "service", "left").select(*ROW_ID_COLUMNS, "service", "service_index")
+    return keyed_join(late, stored, "service", "left").select(*ROW_ID_COLUMNS, "service", "service_index")
 
 
 _NON_BLANK = "lambda x: NOT (x IS NULL OR regexp_full_match(x, ' *'))"

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.operators.encoding import Vocabulary, fit_vocabulary, index_of, one_hot_text, one_hot_vector
+from feedloom.operators.encoding import (
+    Vocabulary, fit_vocabulary, index_of, label_counts, one_hot_text, one_hot_vector, ranked_labels,
+)
 from feedloom.plans import services
 from helpers import assert_same, duckdb_rows
 
@@ -86,3 +88,11 @@ def test_encoders_match_sql(spark, request, which):
     assert_same(services.service_one_hot_encode(spark, folder), folder, services.SERVICE_ONE_HOT_ENCODE_SQL)
     assert_same(services.service_multi_hot(spark, folder), folder, services.SERVICE_MULTI_HOT_SQL)
     assert_same(services.service_encoder_reuse(spark, folder), folder, services.SERVICE_ENCODER_REUSE_SQL)
+
+
+def test_ranks_of_more_labels_than_a_vocabulary_holds(spark):
+    rows = spark.range(60_000).selectExpr("concat('label ', id % 20000 % (1 + id % 3 * 10000)) AS service")
+    counts = label_counts(rows, "service")
+    got = {r.service: r.service_index for r in ranked_labels(spark, counts.repartition(7), "service").collect()}
+    want = sorted(counts.collect(), key=lambda r: (-r.row_count, r.service.encode()))
+    assert len(want) > 10_000 and got == {r.service: float(i) for i, r in enumerate(want)}
