@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import keyed_join
-from feedloom.workspace import shared_dir
+from feedloom.workspace import release_shuffles, shared_dir
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -48,6 +48,7 @@ def components(spark: SparkSession, edges: DataFrame, left: str, right: str) ->
     while state != before:
         now = _downwards(_upwards(now)).checkpoint()
         before, state = state, _state(now)
+        release_shuffles(spark)
     roots = now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 

@@ -42,6 +42,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return join(shared_dir(spark), "feedloom", job, uuid.uuid4().hex)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps in a job of many rounds.
+
+    Spark deletes them once the driver's JVM has collected the plans that made them, which may
+    be long after a round has stored its result.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def join(base: str, *parts: str) -> str:
     """Join path parts; works for URIs (``s3a://…``) as well as local paths."""
     if "://" in base:
