@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.rows import keep_one_each
 from feedloom.operators.components import components
-from feedloom.operators.joins import semi_join_small, within_bound
-from feedloom.workspace import run_dir, shared_dir
+from feedloom.operators.joins import keyed_join, semi_join_small, within_bound
+from feedloom.workspace import release_shuffles, run_dir, shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -159,23 +159,21 @@ def _verified(similarity: float):
             pairs = zip(batch["bag_a"], batch["bag_b"])
             same = [probability_jaccard(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32))
                     >= similarity for a, b in pairs]
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            yield batch.select(["root_a", "root_b"]).filter(pa.array(same, pa.bool_()))
 
     return run
 
 
-def _unsettled(members: DataFrame, groups: DataFrame | None, leading: int, turn: int) -> DataFrame:
+def _unsettled(members: DataFrame, leading: int, turn: int) -> DataFrame:
     """The members of bands that still hold several groups: band, id, root, leads.
 
     About ``leading`` members of a band lead it, at least one; the smallest id always does, so
     that the bands of a group tend to agree. In a band of no more members, all lead.
     """
-    placed = members.withColumn("root", F.col("id")) if groups is None else members.join(
-        groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("root", "id").alias("root"))
-    bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
-                                       F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
+                                        F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     draw = F.pmod(F.xxhash64("id", "band", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    return placed.join(bands, "band").select(
+    return members.join(bands, "band").select(
         "band", "id", "root", ((F.col("id") == F.col("first")) | (draw * F.col("n") < leading - 1) | (F.col("n") <= leading)).alias("leads"))
 
 
@@ -195,17 +193,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     signed = spark.read.parquet(path)
     classes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
                                            F.any_value("bands").alias("bands"))
-    members = classes.select("id", F.explode("bands").alias("band"))
+    members = classes.select("id", F.col("id").alias("root"), F.explode("bands").alias("band"))
     bags = signed.select("doc_id", "bag")
 
-    groups = links = tried = None
+    links = tried = None
     for turn in count():
-        apart = _unsettled(members, groups, LEADERS if turn else 1, turn).checkpoint()
+        apart = _unsettled(members, LEADERS if turn else 1, turn).checkpoint()
         if turn and apart.isEmpty():
             break
-        leaders = apart.where("leads").select("band", F.col("id").alias("leader"), F.col("root").alias("leader_root"))
-        pairs = apart.join(leaders, "band").where("root <> leader_root AND (NOT leads OR id > leader)").select(
-            F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+        leaders = apart.where("leads").select("band", F.col("id").alias("b"), F.col("root").alias("root_b"))
+        pairs = apart.withColumnsRenamed({"id": "a", "root": "root_a"}).join(leaders, "band").where(
+            "root_a <> root_b AND (NOT leads OR a > b)").select("a", "b", "root_a", "root_b").dropDuplicates(["a", "b"])
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
@@ -214,13 +212,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         if within_bound(led, LEADER_ROWS, LEADER_BYTES):
             led = F.broadcast(led)
         with_bags = pairs.join(asked, "a").join(led, "b")
-        found = with_bags.mapInArrow(_verified(similarity), "a bigint, b bigint").distinct().checkpoint()
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        # Groups are linked, not documents: few links are left in late rounds.
+        found = with_bags.mapInArrow(_verified(similarity), "root_a bigint, root_b bigint").distinct().checkpoint()
         if turn and found.isEmpty():
             break
+        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
         links = links.unionByName(found) if turn else found
-        groups = components(spark, links, "a", "b")
-        members = apart.where("NOT leads").select("id", "band")
+        # Later rounds find few links, so that a step towards the smallest linked group will do:
+        # groups it leaves apart only meet again.
+        both = found.unionByName(found.select(F.col("root_b").alias("root_a"), F.col("root_a").alias("root_b")))
+        merged = both.groupBy(F.col("root_a").alias("root")).agg(F.min("root_b").alias("now")) if turn else components(
+            spark, found, "root_a", "root_b").select(F.col("node").alias("root"), F.col("root").alias("now"))
+        members = keyed_join(apart.where("NOT leads"), merged, "root", "left").select(
+            "band", "id", F.least("now", "root").alias("root"))
+        release_shuffles(spark)
+    groups = components(spark, links, "root_a", "root_b")
     roots = classes.select("digest", "id", "copies").join(groups, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("group_id"), "copies")
     sizes = roots.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
