@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.postal import province, province_sql
 from feedloom.functions.text import distinct_non_blank, utc_timestamp
+from feedloom.operators.joins import semi_join_small
 from feedloom.operators.latest import hour_bucket, latest_per_key, next_in_order, previous_in_order
 from feedloom.plans.reports import opening_minutes
 from feedloom.schema import TAGGED_COLUMNS
 from feedloom.sources import snapshots
-from feedloom.sources.feeds import BRANDS, FEEDS_SQL, HOURS_BRANDS, union_feeds
+from feedloom.sources.feeds import BRANDS, FEEDS_SQL, HOURS_BRANDS, union_feeds, union_feeds_by_file
 from feedloom.workspace import run_dir
 
 PLACE_KEY = ["brand", "placeId"]
@@ -43,8 +44,13 @@ def upsert_current(spark: SparkSession, store: str, rows: DataFrame) -> DataFram
 
 
 def current_places(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Upsert every delivery of the five feeds into a stored current-places table."""
-    return upsert_current(spark, store or run_dir(spark, "current_places"), union_feeds(spark, folder))
+    """Upsert every delivery of the five feeds into a stored current-places table.
+
+    Files that the table has taken in before are left out, so a second run counts nothing twice.
+    """
+    store = store or run_dir(spark, "current_places")
+    rows = union_feeds_by_file(spark, folder)
+    return upsert_current(spark, store, semi_join_small(rows, snapshots.new_files(spark, rows, store), "_file").drop("_file"))
 
 
 def places_as_of(spark: SparkSession, folder: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:

@@ -51,6 +51,13 @@ def union_feeds(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:
     return union_all([conformed_feed(spark, folder, b) for b in brands])
 
 
+def union_feeds_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``union_feeds`` with a column ``_file`` that names each row's file and when it was written."""
+    name = F.concat_ws("@", "_metadata.file_path", F.unix_micros("_metadata.file_modification_time"))
+    feeds = {b: spark.read.parquet(feed_path(folder, b)).select("*", name.alias("_file")) for b in BRANDS}
+    return union_all([conform(tag_source(df, b), FEED_SCHEMA, keep=["brand", "_file"]) for b, df in feeds.items()])
+
+
 # DuckDB text of the conformed, tagged union of the five feeds, used to cross-check jobs.
 # String-typed closure arrays (always NULL or empty) become NULL or empty closure arrays.
 FEEDS_SQL = """

@@ -69,3 +69,21 @@ def write_next(spark: SparkSession, df: DataFrame, root: str, source: str | None
     path = next_path(spark, root, source)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def new_files(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """The names in ``rows._file`` that no committed version under ``root`` has taken in.
+
+    They are stored beside the next version before it is written, and count only once that
+    version is committed: after a stop in between, the same files are new again.
+    """
+    lists = join(root, "files")
+    versions = committed_versions(spark, root)
+    files = rows.select("_file").distinct()
+    fs, _, jvm = _fs(spark, root)
+    taken = [p for p in (join(lists, str(v)) for v in versions) if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
+    if taken:
+        files = files.join(spark.read.parquet(*taken), "_file", "left_anti")
+    path = join(lists, str((versions[-1] if versions else 0) + 1))
+    files.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

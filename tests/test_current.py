@@ -53,6 +53,11 @@ def test_upsert_is_order_independent(spark, sf001, scratch):
     assert_same(got, sf001, current.CURRENT_PLACES_SQL)
 
 
+def test_second_run_counts_no_file_twice(spark, sf001, scratch):
+    current.current_places(spark, sf001, scratch)
+    assert_same(current.current_places(spark, sf001, scratch), sf001, current.CURRENT_PLACES_SQL)
+
+
 def test_history_merge_in_two_steps(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
