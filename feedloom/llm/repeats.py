@@ -3,8 +3,9 @@
 A run-length index over all texts at once would not fit any machine, so the corpus is first
 dealt out such that equal passages always meet. Every window of ``length`` bytes is named by
 the smallest hash of the k-mers inside it; neighbouring windows mostly share that name and
-travel together as one fragment. Equal windows have equal names. Names that occur once in
-the corpus cannot hold a repeat, so only the other fragments move at all.
+travel together as one fragment. Equal windows have equal names, each at the same place inside.
+So a repeat needs two fragments of one name, or one that holds its naming k-mer twice, as short
+periodic passages do. Only such fragments move at all.
 
 The fragments of some names form a shard, and each shard gets a run-length index: the suffixes
 are sorted, the Burrows-Wheeler transform is cut into runs, and only where a run begins is a
@@ -45,12 +46,13 @@ _BYTE_HASH = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97
 
 
 def named_fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """(text index, first window, windows, name) of the fragments of all texts."""
+    """(text index, first window, windows, name, whether the naming k-mer occurs twice or more
+    inside) of the fragments of all texts."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     ends = sizes.cumsum()
     value = _BYTE_HASH[np.frombuffer(b"".join(texts), dtype=np.uint8)]
     if len(value) < length:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, bool))
     step, factor = 1, 0x9E3779B97F4A7C15
     while step < 8:  # hash of 2k bytes from those of k bytes
         value = value[:-step] * np.uint64(factor) + value[step:]
@@ -58,7 +60,7 @@ def named_fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarra
     eight, value = value, value[:len(value) - KMER + 8]
     for k in range(8, KMER, 8):
         value = value * np.uint64(factor) + eight[k:k + len(value)]
-    value = scramble(value)
+    kmers = value = scramble(value)
     span, step = length - KMER + 1, 1
     while 2 * step <= span:  # smallest hash of the k-mers in each window
         value = np.minimum(value[:-step], value[step:])
@@ -68,14 +70,19 @@ def named_fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarra
     inside = np.arange(len(value)) + length <= ends[owner]
     where, owner, value = np.flatnonzero(inside), owner[inside], value[inside]
     if not len(where):
-        return where, where, where, value
+        return where, where, where, value, inside[:0]
     begins = np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])])
     windows = np.diff(np.r_[begins, len(where)])
     parts = -(-windows // FRAGMENT_WINDOWS)  # long runs of one name are cut
     nth = np.arange(parts.sum()) - np.repeat(parts.cumsum() - parts, parts)
     first = np.repeat(begins, parts) + nth * FRAGMENT_WINDOWS
     windows = np.minimum(np.repeat(windows, parts) - nth * FRAGMENT_WINDOWS, FRAGMENT_WINDOWS)
-    return owner[first], where[first] - (ends - sizes)[owner[first]], windows, value[first]
+    name, at = value[first], where[first]
+    # The name's first place is in the first window, its last place in the last one.
+    rows = np.lib.stride_tricks.sliding_window_view(kmers, span)
+    leftmost = at + (rows[at] == name[:, None]).argmax(1)
+    rightmost = at + windows + span - 2 - (rows[at + windows - 1] == name[:, None])[:, ::-1].argmax(1)
+    return owner[first], at - (ends - sizes)[owner[first]], windows, name, leftmost < rightmost
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -155,7 +162,7 @@ def _index_shard(length: int):
     """Fragments of one shard to the byte spans that repeat something earlier."""
 
     def run(shard: pa.Table) -> pa.Table:
-        doc, at, windows, name = (shard[c].to_numpy() for c in ("doc_id", "at", "windows", "name"))
+        doc, at, windows, name, twice = (shard[c].to_numpy() for c in ("doc_id", "at", "windows", "name", "twice"))
         content = shard["content"].to_pylist()
         spans, first, kinds = [], {}, {}
         for i in np.lexsort((at, doc)).tolist():
@@ -164,8 +171,8 @@ def _index_shard(length: int):
             else:
                 first[content[i]] = i
                 kinds[name[i]] = kinds.get(name[i], 0) + 1
-        # A repeat needs another fragment of the same name, or one window name many times over.
-        left = [(c, i) for c, i in first.items() if kinds[name[i]] > 1 or windows[i] > length - KMER + 1]
+        # A repeat needs another fragment of the same name, or the naming k-mer twice in one.
+        left = [(c, i) for c, i in first.items() if kinds[name[i]] > 1 or twice[i]]
         if left:
             earliest, base = earliest_occurrence([c for c, _ in left], length), 0
             for c, i in left:
@@ -200,7 +207,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for rows, block in _blocks(batch):
-                owner, _, _, name = named_fragments(block, length)
+                owner, _, _, name, twice = named_fragments(block, length)
+                # A fragment that can repeat itself counts as two.
+                owner, name = np.repeat(owner, 1 + twice), np.repeat(name, 1 + twice)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[rows][owner]), pa.array(name.view(np.int64))], ["doc_id", "name"])
 
     named = texts.mapInArrow(names, "doc_id bigint, name bigint")
@@ -216,15 +225,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for rows, block in _blocks(batch):
-                owner, at, windows, name = named_fragments(block, length)
+                owner, at, windows, name, twice = named_fragments(block, length)
                 name, out = name.view(np.int64), []
                 cut = np.searchsorted(owner, np.arange(len(block) + 1))
                 for k in np.argsort(ids[rows], kind="stable").tolist():
                     doc, text, mine = int(ids[rows[k]]), block[k], slice(cut[k], cut[k + 1])
                     crowded = np.isin(name[mine], batch["crowded"][rows[k]].values.to_numpy())
                     some = crowded | np.isin(name[mine], batch["names"][rows[k]].values.to_numpy())
-                    for start, many, key, split in zip(at[mine][some].tolist(), windows[mine][some].tolist(),
-                                                       name[mine][some].tolist(), crowded[some].tolist()):
+                    for start, many, key, doubled, split in zip(*(x[mine][some].tolist() for x in (at, windows, name, twice)),
+                                                               crowded[some].tolist()):
                         for a, w in [(start + j, 1) for j in range(many)] if split else [(start, many)]:
                             content = text[a:a + w + length - 1]
                             # Of equal fragments in one task, only those before all others move with their text.
@@ -233,14 +242,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
                             if not known:
                                 found[digest] = (doc, a)
                             window = xxhash.xxh3_64_intdigest(content) - 2**63 if split else key
-                            out.append((window, doc, a, w, None if known else content))
+                            out.append((window, doc, a, w, doubled and not split, None if known else content))
                 if len(found) > FOUND_FRAGMENTS:
                     found.clear()
                 if out:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.binary()))]
-                    yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "at", "windows", "content"])
+                    columns = [pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.bool_(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "at", "windows", "twice", "content"])
 
-    moved = texts.join(wanted, "doc_id").mapInArrow(fragments, "name bigint, doc_id bigint, at bigint, windows bigint, content binary")
+    moved = texts.join(wanted, "doc_id").mapInArrow(
+        fragments, "name bigint, doc_id bigint, at bigint, windows bigint, twice boolean, content binary")
     # Fragments known to repeat need no index; they pass through any shard.
     place = F.when(F.col("content").isNull(), F.xxhash64("doc_id", "at")).otherwise(F.xxhash64("name"))
     spans = moved.groupBy(F.pmod(place, F.lit(shards)).alias("shard")).applyInArrow(

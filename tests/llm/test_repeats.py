@@ -49,5 +49,18 @@ def test_same_bytes_as_brute_force(spark, monkeypatch, crowded):
     assert {k for k in want if got[k] != want[k]} == set() and len(got) == len(want)
 
 
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 5])
+def test_short_periodic_passages(spark, monkeypatch, crowded):
+    """Each stands once in the corpus, or its text a second time, and repeats only itself."""
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    rng = random.Random(5)
+    made_up = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    texts = [(made_up(period) * size)[:size] for size in (101, 102, 130, 177, 200, 230) for period in (1, 2, 7, 30, 76, 77)]
+    texts = [made_up(40) + t + made_up(40) if i % 2 else t for i, t in enumerate(texts)]
+    docs = [*enumerate(texts + texts[::5])]
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == brute(docs, repeats.LENGTH)
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
