@@ -6,20 +6,19 @@ signature's registers; a register keeps the shingle that arrives first. Once all
 a document are taken, arrivals later than the latest of them cannot matter and the processes
 stop. Two documents agree in a register with their probability Jaccard similarity.
 
-Signatures are cut into bands. Documents that share a band meet through one leader of the
-band, not pair by pair; each such pair is verified on the full shingle bags. A leader has then
-met all members of its band and leaves it. Bands whose members are still in several groups
-elect a few others, until no band is left or a round finds no further link. A round's pairs
-grow with the number of members, not with its square. A document of a large band can be missed
-if it is close to so few of the others that none of them leads any band they share. Groups are
-the connected components of the verified links.
+Signatures are cut into bands, and all documents that share a band are compared. First each
+band's members meet one leader, which settles families of close copies with few pairs. Bands
+whose other members are still in several groups are then compared whole, tile by tile: matrix
+products give each pair the share of either bag that the other one holds, and with it an upper
+bound of their similarity. Only pairs that the bound lets pass are verified on the full shingle
+bags. Groups are the connected components of the verified links.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Found with probability 1 - (1 - 0.8**6) ** 24, over 0.999, at the least similarity.
 BANDS, BAND_ROWS = 24, 6
-# Members that lead a band in each round after the first.
-LEADERS = 4
+# Documents and bytes of their bags in half a tile, about.
+TILE_ROWS, TILE_BYTES = 1_000, 4_000_000
+# Shingles whose shares are multiplied at once.
+TILE_SHINGLES = 2_048
 # Bags of leaders are broadcast up to this many bytes and rows, and shuffled beyond.
 LEADER_BYTES, LEADER_ROWS = 32_000_000, 50_000
 # Bytes of text whose shingles a task holds at once; a longer text is taken alone.
@@ -135,7 +136,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = [k.tolist() if b else [] for k, b in zip(keys, bags)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(block)), pa.array([xxhash.xxh3_128_digest(t.encode("utf-8", "surrogatepass")) for t in part]),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(bags, pa.binary())], ["doc_id", "digest", "bands", "bag"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array([len(b) for b in bags], pa.int64()), pa.array(bags, pa.binary())],
+                ["doc_id", "digest", "bands", "size", "bag"])
 
 
 def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -164,17 +166,60 @@ def _verified(similarity: float):
     return run
 
 
-def _unsettled(members: DataFrame, leading: int, turn: int) -> DataFrame:
-    """The members of bands that still hold several groups: band, id, root, leads.
+def similarity_bound(bags: list[np.ndarray]) -> np.ndarray:
+    """Upper bounds of the probability Jaccard similarity of all pairs of different bags.
 
-    About ``leading`` members of a band lead it, at least one; the smallest id always does, so
-    that the bands of a group tend to agree. In a band of no more members, all lead.
+    With a and b the shares of two bags that the other one holds too, it is at most
+    1 / (1/a + 1/b - 1), and just that if no shingle repeats.
     """
-    bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"),
-                                        F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    draw = F.pmod(F.xxhash64("id", "band", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    return members.join(bands, "band").select(
-        "band", "id", "root", ((F.col("id") == F.col("first")) | (draw * F.col("n") < leading - 1) | (F.col("n") <= leading)).alias("leads"))
+    sizes = np.array([len(b) for b in bags])
+    _, shingle = np.unique(np.concatenate(bags), return_inverse=True)
+    cell, times = np.unique(shingle * len(bags) + np.repeat(np.arange(len(bags)), sizes), return_counts=True)
+    shingle, doc = np.divmod(cell, len(bags))
+    common = np.bincount(shingle)[shingle] > 1
+    shingle, doc, part = shingle[common], doc[common], (times / sizes[doc])[common].astype(np.float32)
+    column = np.cumsum(np.diff(shingle, prepend=-1) > 0) - 1
+    held = np.zeros((len(bags), len(bags)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, TILE_SHINGLES):
+        some = slice(*np.searchsorted(column, (start, start + TILE_SHINGLES)))
+        parts = np.zeros((len(bags), int(column[some][-1]) - start + 1), dtype=np.float32)
+        parts[doc[some], column[some] - start] = part[some]
+        held += parts @ (parts > 0).astype(np.float32).T
+    held = 1 / np.maximum(held, np.float32(1e-9))
+    return 1 / (held + held.T - 1)
+
+
+def _linked(similarity: float):
+    """Links that join the groups of a tile's documents."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        bags = [np.frombuffer(b, np.uint32) for b in tile["bag"].to_pylist()]
+        root, links = tile["root"].to_numpy(), []
+        group = root.copy()
+        # Sums of single precision may fall short by a little.
+        close = (similarity_bound(bags) >= similarity - 1e-3) & (root[:, None] < root)
+        for a, b in zip(*(x.tolist() for x in np.nonzero(close))):
+            if group[a] != group[b] and probability_jaccard(bags[a], bags[b]) >= similarity:
+                links.append((root[a], root[b]))
+                group[group == group[b]] = group[a]
+        return pa.table({c: pa.array([k[i] for k in links], pa.int64()) for i, c in enumerate(("root_a", "root_b"))})
+
+    return run
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """The members of bands that hold several groups: band, low, high, id, root.
+
+    A band's members are dealt into parts of bounded size; any two parts meet in one tile.
+    """
+    bands = members.groupBy("band").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / TILE_BYTES)).cast("int").alias("parts"),
+        F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    dealt = members.join(bands, "band").select("band", "id", "root", part.alias("part"), "parts")
+    # A band of several parts has no tile of one part alone: its pairs meet in the others.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 OR other <> part")
+    return met.select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "root")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -189,43 +234,31 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     # Bags stay in a table, so that later steps read only the columns and rows they need.
     path = run_dir(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_signed, "doc_id bigint, digest binary, bands array<bigint>, bag binary").write.parquet(path)
+    texts.mapInArrow(_signed, "doc_id bigint, digest binary, bands array<bigint>, size bigint, bag binary").write.parquet(path)
     signed = spark.read.parquet(path)
     classes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
-                                           F.any_value("bands").alias("bands"))
-    members = classes.select("id", F.col("id").alias("root"), F.explode("bands").alias("band"))
+                                           F.any_value("bands").alias("bands"), F.any_value("size").alias("size"))
+    members = classes.select("id", "size", F.explode("bands").alias("band"))
     bags = signed.select("doc_id", "bag")
 
-    links = tried = None
-    for turn in count():
-        apart = _unsettled(members, LEADERS if turn else 1, turn).checkpoint()
-        if turn and apart.isEmpty():
-            break
-        leaders = apart.where("leads").select("band", F.col("id").alias("b"), F.col("root").alias("root_b"))
-        pairs = apart.withColumnsRenamed({"id": "a", "root": "root_a"}).join(leaders, "band").where(
-            "root_a <> root_b AND (NOT leads OR a > b)").select("a", "b", "root_a", "root_b").dropDuplicates(["a", "b"])
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        asked, led = (semi_join_small(bags, pairs.select(F.col(c).alias("doc_id")), "doc_id").select(
-            F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}")) for c in "ab")
-        if within_bound(led, LEADER_ROWS, LEADER_BYTES):
-            led = F.broadcast(led)
-        with_bags = pairs.join(asked, "a").join(led, "b")
-        # Groups are linked, not documents: few links are left in late rounds.
-        found = with_bags.mapInArrow(_verified(similarity), "root_a bigint, root_b bigint").distinct().checkpoint()
-        if turn and found.isEmpty():
-            break
-        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
-        links = links.unionByName(found) if turn else found
-        # Later rounds find few links, so that a step towards the smallest linked group will do:
-        # groups it leaves apart only meet again.
-        both = found.unionByName(found.select(F.col("root_b").alias("root_a"), F.col("root_a").alias("root_b")))
-        merged = both.groupBy(F.col("root_a").alias("root")).agg(F.min("root_b").alias("now")) if turn else components(
-            spark, found, "root_a", "root_b").select(F.col("node").alias("root"), F.col("root").alias("now"))
-        members = keyed_join(apart.where("NOT leads"), merged, "root", "left").select(
-            "band", "id", F.least("now", "root").alias("root"))
-        release_shuffles(spark)
+    leaders = members.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    apart = members.join(leaders, "band").where("id <> b").checkpoint()
+    pairs = apart.select(F.col("id").alias("a"), "b").distinct().checkpoint()
+    asked, led = (semi_join_small(bags, pairs.select(F.col(c).alias("doc_id")), "doc_id").select(
+        F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}")) for c in "ab")
+    if within_bound(led, LEADER_ROWS, LEADER_BYTES):
+        led = F.broadcast(led)
+    with_bags = pairs.join(asked, "a").join(led, "b").withColumnsRenamed({"a": "root_a", "b": "root_b"})
+    links = with_bags.mapInArrow(_verified(similarity), "root_a bigint, root_b bigint").checkpoint()
+    groups = components(spark, links, "root_a", "root_b").select(F.col("node").alias("id"), "root")
+    # Leaders have met all of their band; the others have not met each other.
+    grouped = keyed_join(apart.drop("b"), groups, "id", "left").withColumn("root", F.coalesce("root", "id")).checkpoint()
+    release_shuffles(spark)
+    tiles = _tiles(grouped).checkpoint()
+    wanted = semi_join_small(bags, tiles.select(F.col("id").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "id")
+    found = tiles.join(wanted, "id").groupBy("band", "low", "high").applyInArrow(
+        _linked(similarity), "root_a bigint, root_b bigint").distinct().checkpoint()
+    links = links.unionByName(found)
     groups = components(spark, links, "root_a", "root_b")
     roots = classes.select("digest", "id", "copies").join(groups, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("group_id"), "copies")
