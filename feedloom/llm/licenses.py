@@ -1,9 +1,10 @@
 """Finding licences in files and handing them down directory trees.
 
-Each line of a file is compared with short licence notices by the cosine of their TF-IDF
-vectors. Only words of the notices need a document frequency of their own, so the counts
+A file is compared with licence notices, standard file headers and titles of licence texts by
+the cosine of TF-IDF vectors. As notices wrap over lines and share them with other text, each is
+held against all windows of as many words, whatever lines they stand on. Only words of the notices need a document frequency of their own, so the counts
 over the whole corpus fit in a small table; any other word counts as the rarest possible,
-which keeps ordinary lines away from every notice.
+which keeps ordinary text away from every notice.
 
 A file's own notice decides first. Licence files speak for their directory: a file without a
 notice takes the licence of the nearest directory above it that has one, found by joining the
@@ -16,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,26 +25,36 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import keyed_join
 
-# Short public notices by SPDX identifier.
+_GNU_HEADER = ("{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+               "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+# Public notices, file headers and titles by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "AGPL-3.0": [_GNU_HEADER.format("This program", "Affero General Public License", 3),
+                 "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2.",
+                _GNU_HEADER.format("This program", "General Public License", 2), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                _GNU_HEADER.format("This program", "General Public License", 3), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "LGPL-2.1": [*(_GNU_HEADER.format(what, "Lesser General Public License", 2.1) for what in ("This library", "This program")),
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3.0": [*(_GNU_HEADER.format(what, "Lesser General Public License", 3) for what in ("This library", "This program")),
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
+    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
+} | {f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {long} 4.0 International License."]
+     for short, long in _CREATIVE_COMMONS.items()}
 SIMILARITY = 0.75
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 WORD = re.compile(r"\w+(?:\.\w+)*")
 
 
-def _words(line: str) -> list[str]:
-    return WORD.findall(line.lower())
+def _words(text: str) -> list[str]:
+    return WORD.findall(text.lower())
 
 
 def _vector(words: list[str], weight: dict[str, float], rarest: float) -> dict[str, float]:
@@ -82,15 +94,24 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES, sim
     extra = [c for c in files.columns if c not in (*own_columns, "path", "text")]
     files = files.select("path", F.coalesce("text", F.lit("")).alias("text"), *extra)
     weight, rarest = word_weights(files, notices)
-    templates = [(name, _vector(_words(t), weight, rarest)) for name, texts in sorted(notices.items()) for t in texts]
+    templates = [(name, len(_words(t)), _vector(_words(t), weight, rarest)) for name, texts in sorted(notices.items()) for t in texts]
+    # A window's cosine is at most the root of the squares of the notice's words it holds.
+    least = similarity**2 - 1e-9
 
     def best(text: str) -> tuple[str | None, float | None]:
-        top = (None, 0.0)
-        for line in text.split("\n"):
-            words = _words(line) if len(line) < 2000 or "icen" in line or "ermi" in line else []
-            if 2 * sum(w in weight for w in words) >= len(words) > 0:
-                vector = _vector(words, weight, rarest)
-                for name, template in templates:
+        words, top = _words(text), (None, 0.0)
+        there = weight.keys() & set(words)
+        for name, length, template in templates:
+            if sum(template[w] ** 2 for w in there & template.keys()) < least:
+                continue
+            places = [i for i, w in enumerate(words) if w in template]
+            held = [0.0, *accumulate(template[words[i]] ** 2 for i in places)]
+            end = 0
+            for k, start in enumerate(places):
+                while end < len(places) and places[end] < start + length:
+                    end += 1
+                if held[end] - held[k] >= least:
+                    vector = _vector(words[start:start + length], weight, rarest)
                     cosine = sum(v * vector.get(w, 0.0) for w, v in template.items())
                     if cosine > top[1] + 1e-12:
                         top = (name, cosine)

@@ -46,6 +46,33 @@ def test_licences_are_found_and_inherited(spark):
                    "f.txt": ("CC-BY-NC-4.0", "file"), "g/h.txt": (None, None), "a/x.txt": ("GPL-3.0", "file"), None: (None, None)}
 
 
+def test_licences_of_standard_headers_and_texts(spark):
+    """Wrapped notices and such that share their lines with other text, below a folder with another licence."""
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+import os"""
+    files = {
+        "GPL-3.0": gnu.format("", 3), "GPL-2.0": gnu.format("", 2), "AGPL-3.0": gnu.format("Affero ", 3), "LGPL-3.0": gnu.format("Lesser ", 3),
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+        "MIT": """Copyright (c) 2024 The authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction""",
+        "CC-BY-SA-4.0": "Text and images: this work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License, see below."}
+    rows = [(f"a/{name}.txt", text) for name, text in files.items()]
+    rows += [("a/LICENSE", "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/"), ("a/plain.txt", "The public may use the work."),
+             ("a/line.txt", "Copyright 2024 The authors. Released under the MIT License. See the file for details.")]
+    rows += [(f"b/{i}.txt", f"The authors of this work see to it that copy {i} is of use to the public and to any person.") for i in range(200)]
+    got = {r.path: (r.license, r.found_in) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {p: v for p, v in got.items() if v[0]} == {f"a/{name}.txt": (name, "file") for name in files} | {
+        "a/LICENSE": ("Apache-2.0", "file"), "a/plain.txt": ("Apache-2.0", "a"), "a/line.txt": ("MIT", "file")}
+
+
 @pytest.mark.parametrize("schema,run", [
     ("vec_id long, embedding array<double>", lambda s, e: embeddings.linked_vectors(s, e)),
     ("conv_id long, turn long, role string, text string", lambda s, e: preferences.preference_turns(e, e)),
