@@ -29,12 +29,12 @@ BELGIAN_PROVINCES = [
 
 def trimmed_code(code: Column) -> Column:
     """The code without leading and trailing space characters."""
-    return F.regexp_replace(code, "^ +| +$", "")
+    return F.regexp_replace(code, r"^ +| +\z", "")
 
 
 def is_digit_code(code: Column) -> Column:
     """True when the trimmed code is one or more ASCII digits."""
-    return trimmed_code(code).rlike("^[0-9]+$")
+    return trimmed_code(code).rlike(r"^[0-9]+\z")
 
 
 def postal_number(code: Column) -> Column:
@@ -44,7 +44,7 @@ def postal_number(code: Column) -> Column:
     so the value never overflows. One regular expression and no CASE, so range tests on the
     result stay flat instead of being pushed into branches.
     """
-    return F.regexp_extract(code, "^ *0*([0-9]{1,9}) *$", 1).try_cast("int")
+    return F.regexp_extract(code, r"^ *0*([0-9]{1,9}) *\z", 1).try_cast("int")
 
 
 def province(code: Column, ranges=BELGIAN_PROVINCES, upper_inclusive: bool = True,

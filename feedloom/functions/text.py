@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def is_blank(c: Column) -> Column:
-    """NULL, '' or only space characters. A tab or other white space is not blank."""
-    return c.isNull() | c.rlike("^ *$")
+    """NULL, '' or only space characters. A tab, a line break or other white space is not blank."""
+    return c.isNull() | c.rlike(r"^ *\z")
 
 
 def non_blank_elements(arr: Column) -> Column:

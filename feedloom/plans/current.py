@@ -22,12 +22,15 @@ from feedloom.workspace import run_dir
 
 PLACE_KEY = ["brand", "placeId"]
 EVENT_ORDER = ["extractedAt", "deliveredAt"]
+STATE = ["isActive", "sourceStatus", "temporaryClosures"]
+# Deliveries tied on both times are ranked by their state, then by their other columns.
+RANK = [*EVENT_ORDER, *STATE]
 CURRENT_COLUMNS = TAGGED_COLUMNS + ["deliveries"]
 
 
 def current_records(rows: DataFrame) -> DataFrame:
     """One row per (brand, placeId): the latest delivery, plus ``deliveries``, the row count."""
-    return latest_per_key(rows, PLACE_KEY, EVENT_ORDER, count_as="deliveries").select(*CURRENT_COLUMNS)
+    return latest_per_key(rows, PLACE_KEY, RANK, count_as="deliveries").select(*CURRENT_COLUMNS)
 
 
 def upsert_current(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def upsert_current(spark: SparkSession, store: str, rows: DataFrame) -> DataFram
     stored = snapshots.read_latest(spark, store)
     if stored is not None:
         incoming = stored.withColumnRenamed("deliveries", "_n").select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(incoming, PLACE_KEY, EVENT_ORDER, count_as="deliveries", count_from="_n")
+    merged = latest_per_key(incoming, PLACE_KEY, RANK, count_as="deliveries", count_from="_n")
     return snapshots.write_next(spark, merged.select(*CURRENT_COLUMNS), store).select(*CURRENT_COLUMNS)
 
 
@@ -56,28 +59,33 @@ def current_places(spark: SparkSession, folder: str, store: str | None = None) -
 def places_as_of(spark: SparkSession, folder: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:
     """Each place's record as it stood at ``as_of`` (UTC), by extraction time."""
     rows = union_feeds(spark, folder).where(F.col("extractedAt") <= utc_timestamp(as_of))
-    return latest_per_key(rows, PLACE_KEY, EVENT_ORDER).select(*TAGGED_COLUMNS)
+    return latest_per_key(rows, PLACE_KEY, RANK).select(*TAGGED_COLUMNS)
 
 
-STATE = ["isActive", "sourceStatus", "temporaryClosures"]
 HISTORY_COLUMNS = ["brand", "placeId", *STATE, "valid_from", "valid_to", "is_current"]
 
 
+def one_state_per_extraction(state_rows: DataFrame) -> DataFrame:
+    """(place, extractedAt, deliveredAt, state): the state each extraction time ends up with."""
+    return latest_per_key(state_rows.select(*PLACE_KEY, *RANK), [*PLACE_KEY, "extractedAt"], ["deliveredAt", *STATE]) \
+        .select(*PLACE_KEY, *RANK)
+
+
 def history_from_rows(state_rows: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Versions of (isActive, sourceStatus, temporaryClosures) per place from distinct state rows.
+    """Versions of (isActive, sourceStatus, temporaryClosures) per place from state rows.
 
-    A version starts at a row whose state differs from the previous row's (in extraction,
-    then delivery order, then by the state itself); it ends where the next version starts. Rows are windowed per place
-    and period of ``bucket_seconds`` of extraction time; a shorter period splits a place that
-    delivers in bursts over more tasks.
+    A place has one state per extraction time: that of the last delivery, the greatest state
+    among deliveries still tied. A version starts at a state that differs from the one before
+    and ends where the next version starts. States are windowed per place and period of
+    ``bucket_seconds`` of extraction time; a shorter period splits a place that delivers in
+    bursts over more tasks.
     """
-    cols = [*PLACE_KEY, *EVENT_ORDER, *STATE]
-    rows = state_rows.select(*cols).distinct()
     bucket = hour_bucket("extractedAt", bucket_seconds)
-    rows = previous_in_order(rows, PLACE_KEY, [*EVENT_ORDER, *STATE], STATE, bucket=bucket)
+    rows = one_state_per_extraction(state_rows)
+    rows = previous_in_order(rows, PLACE_KEY, ["extractedAt"], STATE, bucket=bucket)
     same = F.struct(*[F.col(s) for s in STATE]).eqNullSafe(F.struct(*[F.col(f"prev_{s}") for s in STATE]))
-    starts = rows.where(~F.col("prev_exists") | ~same).select(*PLACE_KEY, *EVENT_ORDER, *STATE)
-    starts = next_in_order(starts, PLACE_KEY, [*EVENT_ORDER, *STATE], ["extractedAt"], bucket=bucket)
+    starts = rows.where(~F.col("prev_exists") | ~same).select(*PLACE_KEY, "extractedAt", *STATE)
+    starts = next_in_order(starts, PLACE_KEY, ["extractedAt"], ["extractedAt"], bucket=bucket)
     return starts.select(
         *PLACE_KEY, *STATE,
         F.col("extractedAt").alias("valid_from"),
@@ -89,7 +97,7 @@ def history_from_rows(state_rows: DataFrame, bucket_seconds: int = 3600) -> Data
 def merge_history(spark: SparkSession, store: str, deliveries: DataFrame) -> DataFrame:
     """Merge new deliveries into the stored history and store the new version.
 
-    The store keeps the distinct state rows next to the versions; places touched by the new
+    The store keeps one state per extraction time next to the versions; places touched by the new
     deliveries are rebuilt from their state rows (so a late row lands in its place in time
     and closes or splits the right version), other places keep their stored versions.
     """
@@ -98,7 +106,7 @@ def merge_history(spark: SparkSession, store: str, deliveries: DataFrame) -> Dat
     old_state = snapshots.read_latest(spark, state_root)
     old_hist = snapshots.read_latest(spark, hist_root)
     state = new_state if old_state is None else old_state.unionByName(new_state)
-    state = snapshots.write_next(spark, state.distinct(), state_root)
+    state = snapshots.write_next(spark, one_state_per_extraction(state), state_root)
     touched = new_state.select(*PLACE_KEY).distinct()
     rebuilt = history_from_rows(state.join(touched, PLACE_KEY, "left_semi"))
     if old_hist is not None:
@@ -175,11 +183,12 @@ def link_same_location_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# DuckDB cross-checks. Ties on (extractedAt, deliveredAt) occur only between exact repeats.
+# DuckDB cross-checks.
 _CURRENT_SQL = """
 SELECT * EXCLUDE (_rn) FROM (
   SELECT f.*, count(*) OVER (PARTITION BY brand, placeId) AS deliveries,
-         row_number() OVER (PARTITION BY brand, placeId ORDER BY extractedAt DESC, deliveredAt DESC) AS _rn
+         row_number() OVER (PARTITION BY brand, placeId ORDER BY extractedAt DESC, deliveredAt DESC,
+                            isActive DESC NULLS LAST, sourceStatus DESC NULLS LAST, temporaryClosures DESC NULLS LAST) AS _rn
   FROM ({feeds}) f {where}) WHERE _rn = 1
 """
 CURRENT_PLACES_SQL = _CURRENT_SQL.format(feeds=FEEDS_SQL, where="")
@@ -188,16 +197,17 @@ SELECT * EXCLUDE (deliveries) FROM ({_CURRENT_SQL.format(
     feeds=FEEDS_SQL, where="WHERE extractedAt <= TIMESTAMPTZ '2026-04-01 00:00:00+00'")})
 """
 PLACE_CHANGE_HISTORY_SQL = f"""
-WITH r AS (SELECT DISTINCT brand, placeId, extractedAt, deliveredAt, isActive, sourceStatus, temporaryClosures
-           FROM ({FEEDS_SQL})),
+WITH r AS (SELECT brand, placeId, extractedAt, isActive, sourceStatus, temporaryClosures FROM ({FEEDS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY brand, placeId, extractedAt ORDER BY deliveredAt DESC,
+             isActive DESC NULLS LAST, sourceStatus DESC NULLS LAST, temporaryClosures DESC NULLS LAST) = 1),
 l AS (SELECT *, lag(struct_pack(a := isActive, s := sourceStatus, t := temporaryClosures)) OVER w AS prev,
              row_number() OVER w AS rn
-      FROM r WINDOW w AS (PARTITION BY brand, placeId ORDER BY extractedAt, deliveredAt)),
+      FROM r WINDOW w AS (PARTITION BY brand, placeId ORDER BY extractedAt)),
 s AS (SELECT * FROM l WHERE rn = 1
       OR prev IS DISTINCT FROM struct_pack(a := isActive, s := sourceStatus, t := temporaryClosures))
 SELECT brand, placeId, isActive, sourceStatus, temporaryClosures, extractedAt AS valid_from,
        lead(extractedAt) OVER w AS valid_to, lead(extractedAt) OVER w IS NULL AS is_current
-FROM s WINDOW w AS (PARTITION BY brand, placeId ORDER BY extractedAt, deliveredAt)
+FROM s WINDOW w AS (PARTITION BY brand, placeId ORDER BY extractedAt)
 """
 _GOOD = ("e.isOpenForTheDay AND e.opens IS NOT NULL AND e.closes IS NOT NULL AND e.closes >= e.opens")
 _MINUTES = "(e.closes // 100 * 60 + e.closes % 100) - (e.opens // 100 * 60 + e.opens % 100)"

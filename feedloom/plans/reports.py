@@ -145,7 +145,7 @@ def profile_feed(df: DataFrame, brand: str) -> DataFrame:
     for i, (_, c, t) in enumerate(fields):
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
         if isinstance(t, T.StringType):
-            aggs.append(F.count(F.when(c.rlike("^ *$"), 1)).alias(f"b{i}"))
+            aggs.append(F.count(F.when(c.rlike(r"^ *\z"), 1)).alias(f"b{i}"))
         if isinstance(t, T.ArrayType):
             aggs.append(F.count(F.when(F.size(c) == 0, 1)).alias(f"e{i}"))
     totals = df.agg(*aggs)

@@ -16,13 +16,16 @@ _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# On reading, an empty field is NULL and "" arrives as this marker, turned back into ''.
+# On reading, an empty field is NULL and "" arrives as this marker, turned back into ''. A
+# quoted value may hold line breaks, so a file is one read task; key tables are written by
+# many tasks and stay in many files.
 _EMPTY_MARK = "\u0000empty\u0000"
 _CSV_READ = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": _EMPTY_MARK,
+    "multiLine": "true",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_malformed",
 }

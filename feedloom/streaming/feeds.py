@@ -1,7 +1,7 @@
 """The brand feeds as streams.
 
-Each feed folder is watched for new Parquet files (named ``places_<tag>*.parquet``), which are
-taken in arrival order. Rows are tagged with their brand and conformed to the declared
+Each feed folder is watched for new Parquet data named ``places_<tag>*.parquet``, single files
+or folders of part files, taken in arrival order. Rows are tagged with their brand and conformed to the declared
 schema, exactly as in batch, and the five streams are stacked into one.
 
 Every sink here is written per micro-batch under the batch's id (a version or a folder per
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators.conform import conform, union_all
 from feedloom.schema import FEED_SCHEMA
 from feedloom.sources.feeds import BRANDS, tag_source
+from feedloom.workspace import join
 
 
 def feed_glob(brand: str) -> str:
@@ -25,12 +26,11 @@ def feed_glob(brand: str) -> str:
 
 def feed_stream(spark: SparkSession, folder: str, brand: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One feed as a stream of conformed, tagged rows. The file schema is read from a footer."""
-    glob = feed_glob(brand)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    path = join(folder, feed_glob(brand))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(tag_source(reader.parquet(folder), brand), FEED_SCHEMA, keep=["brand"])
+    return conform(tag_source(reader.parquet(path), brand), FEED_SCHEMA, keep=["brand"])
 
 
 def feeds_stream(spark: SparkSession, folders: dict[str, str] | str, brands=BRANDS,

@@ -1,8 +1,8 @@
 """Incremental jobs over the feed streams.
 
 - ``stream_current_places``: upsert each batch into the stored current-places table.
-- ``stream_delivery_counts_hourly``: rows per brand and UTC hour of extraction, with a
-  10-day watermark; window state older than that is dropped.
+- ``stream_delivery_counts_hourly``: rows per brand and UTC hour of extraction, up to 10 days
+  late; window state older than that is dropped.
 - ``stream_late_row_quarantine``: rows delivered more than 48 hours after extraction go to a
   quarantine; the others are upserted into the current table.
 - ``stream_publish_protected``: catalog rows enriched, keyed (new ids get a key stored before
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import key_counts
 from feedloom.operators.latest import latest_per_key
-from feedloom.plans.current import CURRENT_COLUMNS, CURRENT_PLACES_SQL, EVENT_ORDER, PLACE_KEY
+from feedloom.plans.current import CURRENT_COLUMNS, CURRENT_PLACES_SQL, PLACE_KEY, RANK
 from feedloom.plans.keys import current_keys, store_refreshed_keys, stored_key_rows
 from feedloom.plans.places import catalog_base
 from feedloom.plans.publish import seal_rows
@@ -56,7 +56,7 @@ def upsert_current_batch(spark: SparkSession, store: str, batch: DataFrame, name
     base = snapshots.read_latest(spark, store)
     if base is not None:
         incoming = base.withColumnRenamed("deliveries", "_n").select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(incoming, PLACE_KEY, EVENT_ORDER, count_as="deliveries", count_from="_n")
+    merged = latest_per_key(incoming, PLACE_KEY, RANK, count_as="deliveries", count_from="_n")
     snapshots.write_next(spark, merged.select(*CURRENT_COLUMNS), store, name)
 
 
@@ -81,6 +81,14 @@ COUNT_KEY = ["brand", "window_start"]
 LATENESS = "10 days"
 
 
+def on_time(stream: DataFrame) -> DataFrame:
+    """Rows delivered at most ``LATENESS`` after their extraction, judged row by row.
+
+    The watermark alone would not do: it lets later rows in as long as their window is still open.
+    """
+    return stream.where(F.col("extractedAt") >= F.col("deliveredAt") - F.expr(f"INTERVAL {LATENESS}"))
+
+
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Rows per brand and UTC hour of extractedAt over a stream carrying a watermark."""
     w = F.window("extractedAt", "1 hour")
@@ -104,8 +112,8 @@ def upsert_counts_batch(spark: SparkSession, store: str, batch: DataFrame, name:
 
 def run_delivery_counts(spark: SparkSession, sources, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, trigger_once: bool = False) -> None:
-    stream = hourly_counts(feeds_stream(spark, sources, max_files_per_trigger=max_files_per_trigger,
-                                        lateness=LATENESS))
+    stream = hourly_counts(on_time(feeds_stream(spark, sources, max_files_per_trigger=max_files_per_trigger,
+                                                lateness=LATENESS)))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda b, e: upsert_counts_batch(spark, store, b, batch_name(spark, checkpoint, e))).option("checkpointLocation", checkpoint)
     writer = writer.trigger(once=True) if trigger_once else writer.trigger(availableNow=True)
@@ -208,7 +216,7 @@ STREAM_CURRENT_PLACES_SQL = CURRENT_PLACES_SQL
 STREAM_DELIVERY_COUNTS_HOURLY_SQL = f"""
 SELECT brand, time_bucket(INTERVAL 1 HOUR, extractedAt) AS window_start,
        time_bucket(INTERVAL 1 HOUR, extractedAt) + INTERVAL 1 HOUR AS window_end, count(*) AS rows
-FROM ({FEEDS_SQL}) GROUP BY ALL
+FROM ({FEEDS_SQL}) WHERE extractedAt >= deliveredAt - INTERVAL 10 DAY GROUP BY ALL
 """
 STREAM_LATE_ROW_QUARANTINE_SQL = f"""
 SELECT brand, placeId, extractedAt, deliveredAt,

@@ -145,14 +145,38 @@ def test_history_independent_of_bucket_size(spark, sf001):
     assert rows_of(current.history_from_rows(rows, bucket_seconds=7 * 86400)) == hourly
 
 
-def test_history_orders_tied_deliveries_by_state(spark):
+def test_tied_deliveries_give_one_state(spark):
     import datetime as dt
 
-    from feedloom.plans.current import history_from_rows
-
     at = lambda h: dt.datetime(2026, 1, 5, h)
-    rows = [("VELA", 1, at(10), at(10), True, s, None) for s in ("B", "A")] + [("VELA", 1, at(12), at(12), True, "A", None)]
+    rows = [("VELA", 1, at(10), at(10), True, s, None) for s in ("B", "A", None)]
+    rows += [("VELA", 1, at(10), at(9), True, "Z", None), ("VELA", 1, at(12), at(12), True, "A", None)]
     frame = spark.createDataFrame(rows, "brand string, placeId long, extractedAt timestamp, deliveredAt timestamp, "
                                         "isActive boolean, sourceStatus string, temporaryClosures array<string>")
-    got = sorted(history_from_rows(frame).collect(), key=lambda r: (r.valid_from, r.is_current, r.valid_to or at(23)))
-    assert [r.sourceStatus for r in got] == ["A", "B", "A"] and [r.is_current for r in got] == [False, False, True]
+    got = sorted(current.history_from_rows(frame).collect(), key=lambda r: r.valid_from)
+    assert [(r.sourceStatus, r.is_current) for r in got] == [("B", False), ("A", True)]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (current.place_change_history, current.PLACE_CHANGE_HISTORY_SQL),
+    (current.weekly_opening_minutes, None),
+    (current.places_closed_on_date, None),
+    (current.service_coverage_by_province, None),
+], ids=["history", "minutes", "closed", "coverage"])
+def test_reports_on_odd_rows(spark, odd, job, sql):
+    """Ties between odd deliveries make single values a matter of order inside nested columns,
+    so reports over current places are restated over the stored current table."""
+    got = job(spark, odd)
+    if sql is not None:
+        assert got.groupBy("brand", "placeId", "valid_from").count().where("count > 1").isEmpty()
+        assert_same(got, odd, sql)
+        return
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="feedloom-case-")
+    stored = current.current_places(spark, odd)
+    stored.coalesce(1).write.parquet(f"{folder}/stored")
+    text = {current.weekly_opening_minutes: current.WEEKLY_OPENING_MINUTES_SQL,
+            current.places_closed_on_date: current.PLACES_CLOSED_ON_DATE_SQL,
+            current.service_coverage_by_province: current.SERVICE_COVERAGE_BY_PROVINCE_SQL}[job]
+    assert_same(got, odd, text.replace(f"({current.CURRENT_PLACES_SQL})", f"read_parquet('{folder}/stored/*.parquet')"))

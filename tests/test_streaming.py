@@ -75,6 +75,27 @@ def test_hourly_counts_equal_batch_counts(spark, sf001, scratch, feed_dir):
     assert rows_of(got) == want
 
 
+def late_feed(spark, path, days):
+    """Made-up deliveries of one place, the given days after their extraction."""
+    import datetime as dt
+
+    rows = [(1, dt.datetime(2026, 3, 1) + dt.timedelta(days=i - d), dt.datetime(2026, 3, 1) + dt.timedelta(days=i))
+            for i, d in enumerate(days)]
+    spark.createDataFrame(rows, "placeId long, extractedAt timestamp, deliveredAt timestamp") \
+        .repartitionByRange(len(rows), "deliveredAt").write.parquet(path)
+
+
+@pytest.mark.parametrize("files", [None, 1])
+def test_rows_count_up_to_ten_days_late(spark, scratch, files):
+    src = os.path.join(scratch, "in")
+    for b in BRANDS:
+        late_feed(spark, os.path.join(src, f"places_{b.lower()}.parquet"), [0, 9, 11, 10, 0, 9, 11])
+    store = os.path.join(scratch, "cnt")
+    jobs.run_delivery_counts(spark, src, store, os.path.join(scratch, "cp"), max_files_per_trigger=files)
+    got = snapshots.read_latest(spark, store).groupBy("brand").agg({"rows": "sum"}).collect()
+    assert sorted(tuple(r) for r in got) == sorted((b, 5) for b in BRANDS)
+
+
 def test_late_rows_quarantined_once(spark, sf001, scratch, feed_dir):
     src, files = feed_dir
     q, store, cp = os.path.join(scratch, "q"), os.path.join(scratch, "cur"), os.path.join(scratch, "cp")
