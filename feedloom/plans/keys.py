@@ -156,23 +156,23 @@ def key_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # DuckDB cross-check of key_coverage_audit.
-_VALID_KEY_SQL = ("placeId IS NOT NULL AND coalesce(regexp_full_match(encryption_key, "
+VALID_KEY_SQL = ("placeId IS NOT NULL AND coalesce(regexp_full_match(encryption_key, "
                   "'[A-Za-z0-9_-]{43}='), false)")
 KEY_COVERAGE_AUDIT_SQL = f"""
 WITH per AS (SELECT placeId, count(DISTINCT encryption_key) AS n FROM place_keys
-             WHERE {_VALID_KEY_SQL} GROUP BY placeId),
+             WHERE {VALID_KEY_SQL} GROUP BY placeId),
 places AS (SELECT DISTINCT brand, placeId FROM ({FEEDS_SQL}))
 SELECT brand, count(*) AS places, count(*) FILTER (WHERE n = 1) AS with_key,
        count(*) FILTER (WHERE n > 1) AS conflicting, count(*) FILTER (WHERE n IS NULL) AS without_key,
-       (SELECT count(*) FROM place_keys WHERE NOT ({_VALID_KEY_SQL})) AS invalid_key_rows,
+       (SELECT count(*) FROM place_keys WHERE NOT ({VALID_KEY_SQL})) AS invalid_key_rows,
        (SELECT count(*) FROM per WHERE n = 1 AND placeId NOT IN (SELECT placeId FROM places)) AS orphan_keys
 FROM places LEFT JOIN per USING (placeId) GROUP BY brand
 """
 
 # Ids whose valid stored keys all agree (usable) and ids with two different valid keys.
 USABLE_PLACE_IDS_SQL = f"""
-SELECT placeId FROM place_keys WHERE {_VALID_KEY_SQL} GROUP BY placeId HAVING count(DISTINCT encryption_key) = 1
+SELECT placeId FROM place_keys WHERE {VALID_KEY_SQL} GROUP BY placeId HAVING count(DISTINCT encryption_key) = 1
 """
 CONFLICTING_PLACE_IDS_SQL = f"""
-SELECT placeId FROM place_keys WHERE {_VALID_KEY_SQL} GROUP BY placeId HAVING count(DISTINCT encryption_key) > 1
+SELECT placeId FROM place_keys WHERE {VALID_KEY_SQL} GROUP BY placeId HAVING count(DISTINCT encryption_key) > 1
 """

@@ -19,8 +19,10 @@ from feedloom.functions.text import distinct_non_blank
 from feedloom.operators.encoding import (
     Vocabulary, fit_array_vocabulary, fit_vocabulary, index_of, multi_hot, one_hot_vector,
 )
-from feedloom.sources.feeds import BRANDS, FEEDS_SQL, SERVICE_BRANDS, union_feeds
+from feedloom.operators.conform import conform, union_all
 from feedloom.operators.partitions import spread
+from feedloom.schema import FEED_SCHEMA
+from feedloom.sources.feeds import BRANDS, FEEDS_SQL, SERVICE_BRANDS, read_feeds, union_feeds
 from feedloom.workspace import shared_dir
 
 
@@ -99,49 +101,52 @@ def _combinations(row_closures: Column, services: Column, partners: Column, hour
 
 
 def combination_groups(feeds: DataFrame) -> DataFrame:
-    """One row per distinct set of scalar output columns with the distinct combinations of
-    array elements of all its records.
+    """One row per distinct set of scalar output columns with the cleaned arrays of its records.
 
     Two output rows can only be equal when their records agree on every scalar column, so
-    deduplicating here, per group of records, gives the same rows as deduplicating the exploded
-    table, while the shuffle carries records instead of their many combinations. Elements
-    are reduced to the fields the output keeps before they are combined.
+    deduplicating per group of records gives the same rows as deduplicating the exploded
+    table. The shuffle carries each record's four arrays, their elements reduced to the fields
+    the output keeps; ``with_combinations`` multiplies them afterwards.
     """
     closures = F.array_distinct(F.transform("temporaryClosures", lambda c: F.struct(
         c.getField("from").alias("from"), c.getField("till").alias("till"))))
     hours = F.array_distinct(F.transform("placeSearchOpeningHours", lambda h: F.struct(
         h.getField("date").alias("date"), h.getField("opens").alias("opens"), h.getField("closes").alias("closes"))))
-    combos = _combinations(
-        _or_one_null(closures, "struct<from:string,till:string>"),
-        _or_one_null(distinct_non_blank(F.col("handoverServices")), "string"),
-        _or_one_null(distinct_non_blank(F.col("sellingPartners")), "string"),
-        _or_one_null(hours, "struct<date:string,opens:bigint,closes:bigint>"),
+    arrays = F.struct(
+        _or_one_null(closures, "struct<from:string,till:string>").alias("closures"),
+        _or_one_null(distinct_non_blank(F.col("handoverServices")), "string").alias("services"),
+        _or_one_null(distinct_non_blank(F.col("sellingPartners")), "string").alias("partners"),
+        _or_one_null(hours, "struct<date:string,opens:bigint,closes:bigint>").alias("hours"),
     )
     base = feeds.withColumns({
         "postalcode": F.col("address.postalcode"),
         "province": province(F.col("address.postalcode")),
         "latitude": F.col("geoCoordinates.latitude"),
         "longitude": F.col("geoCoordinates.longitude"),
-        "_combos": combos,
+        "_arrays": arrays,
     })
-    grouped = base.groupBy(*SCALAR_COLUMNS).agg(F.collect_set("_combos").alias("_variants"))
-    return grouped.select(
-        *SCALAR_COLUMNS,
-        F.when(F.size("_variants") == 1, F.col("_variants")[0])
-        .otherwise(F.array_distinct(F.flatten("_variants"))).alias("_combos"),
-    )
+    return base.groupBy(*SCALAR_COLUMNS).agg(F.collect_set("_arrays").alias("_variants"))
+
+
+def with_combinations(groups: DataFrame) -> DataFrame:
+    """Groups with ``_combos``, the distinct combinations of their records' array elements."""
+    def product(a):
+        return _combinations(*[a.getField(n) for n in ("closures", "services", "partners", "hours")])
+
+    combos = F.when(F.size("_variants") == 1, product(F.col("_variants")[0])) \
+        .otherwise(F.array_distinct(F.flatten(F.transform("_variants", product))))
+    return groups.withColumn("_combos", combos).drop("_variants")
 
 
-def explode_groups(groups: DataFrame) -> DataFrame:
-    """The wide rows of combination groups, in the published column order."""
-    x = groups.select(*SCALAR_COLUMNS, F.inline("_combos"))
-    return x.select(*EXPLODED_COLUMNS)
+def explode_groups(groups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The wide rows of combination groups, in the published column order, then ``keep``."""
+    x = with_combinations(groups).select(*SCALAR_COLUMNS, *keep, F.inline("_combos"))
+    return x.select(*EXPLODED_COLUMNS, *keep)
 
 
-def explode_combinations(feeds: DataFrame) -> DataFrame:
-    """Record x closure x service x partner x hours, each array contributing one NULL when
-    it has no usable element, with exact duplicate rows removed."""
-    return explode_groups(combination_groups(feeds))
+def count_combinations(groups: DataFrame, by: str, name: str) -> DataFrame:
+    """Wide rows per value of ``by``, counted without exploding them."""
+    return with_combinations(groups).groupBy(by).agg(F.sum(F.size("_combos")).cast("bigint").alias(name))
 
 
 def add_service_codes(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -151,23 +156,27 @@ def add_service_codes(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     )
 
 
-def exploded_groups(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:
-    """The wide table's combination groups, checkpointed to the shared folder."""
+def exploded_groups(spark: SparkSession, feeds: DataFrame) -> DataFrame:
+    """The wide table's groups, checkpointed to the shared folder."""
     shared_dir(spark)
-    return combination_groups(spread(union_feeds(spark, folder, brands))).checkpoint(eager=True)
+    return combination_groups(spread(feeds)).checkpoint(eager=True)
+
+
+def wide_vocabulary(groups: DataFrame) -> Vocabulary:
+    """Service labels ranked by the number of wide rows that hold them."""
+    services = with_combinations(groups).select(F.explode("_combos.handoverServices").alias("handoverServices"))
+    return fit_vocabulary(services, "handoverServices")
 
 
 def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:
     """The wide flattened table of all feeds with one-hot service codes.
 
-    The vocabulary is counted over the wide rows themselves, so the deduplicated combination
-    groups (records, not their fan-out) are checkpointed to the shared folder once; the fit
+    The vocabulary is counted over the wide rows themselves, so the deduplicated groups
+    (records, not their fan-out) are checkpointed to the shared folder once; the fit
     explodes only the service of each combination, and the output explodes the rest.
     """
-    groups = exploded_groups(spark, folder, brands)
-    services = groups.select(F.explode("_combos.handoverServices").alias("handoverServices"))
-    vocab = fit_vocabulary(services, "handoverServices")
-    return add_service_codes(explode_groups(groups), vocab)
+    groups = exploded_groups(spark, union_feeds(spark, folder, brands))
+    return add_service_codes(explode_groups(groups), wide_vocabulary(groups))
 
 
 # DuckDB cross-check of places_per_brand_province.
@@ -181,28 +190,21 @@ FROM feeds GROUP BY ALL
 def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand: rows as delivered, distinct rows, distinct places, and wide-table rows.
 
-    The first three come from one aggregation per feed over whole rows (each distinct row's
-    group carries its multiplicity); the last sums the combination counts of the wide table's
-    checkpointed groups, so the wide rows are never materialised for counting.
+    Each feed is scanned once: its distinct rows, with how often each occurs, are checkpointed,
+    and every count is taken from them. The wide rows are counted without being built.
     """
-    from feedloom.operators.conform import union_all
-    from feedloom.sources.feeds import read_feed
-
-    per_brand = []
-    for b in BRANDS:
-        raw = read_feed(spark, folder, b)
-        grouped = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
-        per_brand.append(grouped.groupBy("brand").agg(
-            F.sum("_n").cast("bigint").alias("feed_rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.countDistinct("placeId").alias("places"),
-        ))
-    exploded = exploded_groups(spark, folder).groupBy("brand").agg(
-        F.sum(F.size("_combos")).cast("bigint").alias("exploded_rows"))
-    return union_all(per_brand).join(exploded, "brand", "left").select(
-        "brand", "feed_rows", "distinct_rows", "places",
-        F.coalesce("exploded_rows", F.lit(0).cast("bigint")).alias("exploded_rows"),
+    shared_dir(spark)
+    distinct = []
+    for brand, feed in read_feeds(spark, folder).items():
+        counted = feed.groupBy(*[F.col(f"`{c}`") for c in feed.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        distinct.append(conform(counted, FEED_SCHEMA, keep=["brand", "_n"]))
+    rows = union_all(distinct).checkpoint()
+    counts = rows.groupBy("brand").agg(
+        F.sum("_n").cast("bigint").alias("feed_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.countDistinct("placeId").alias("places"),
     )
+    return counts.join(count_combinations(combination_groups(rows), "brand", "exploded_rows"), "brand")
 
 
 def single_row_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,8 +213,7 @@ def single_row_places(spark: SparkSession, folder: str) -> DataFrame:
     A place's wide rows are the combinations of its groups, so they are counted without
     exploding them.
     """
-    rows = exploded_groups(spark, folder).groupBy("placeId").agg(
-        F.sum(F.size("_combos")).cast("bigint").alias("row_count"))
+    rows = count_combinations(combination_groups(union_feeds(spark, folder)), "placeId", "row_count")
     return rows.where(F.col("row_count") == 1)
 
 

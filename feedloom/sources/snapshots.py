@@ -4,6 +4,10 @@ whose write committed (Spark's ``_SUCCESS`` marker). A job that stops half-way l
 uncommitted folder that readers ignore, so the previous version stays the table; rewriting a
 version after a retry overwrites only that version's own folder. A version may carry the name
 of the input it was made from, which tells a repeated input from a new one.
+
+A release is a version made of several parts that belong together, such as a published table
+and the keys that open it. Each part is a folder inside the version's folder, and the version
+counts only once ``commit`` has marked it, after all parts are written.
 """
 
 from __future__ import annotations
@@ -71,6 +75,12 @@ def write_next(spark: SparkSession, df: DataFrame, root: str, source: str | None
     return spark.read.parquet(path)
 
 
+def commit(spark: SparkSession, path: str) -> None:
+    """Mark the release at ``path`` as complete: from now on it is the newest version."""
+    fs, p, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), True).close()
+
+
 def new_files(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """The names in ``rows._file`` that no committed version under ``root`` has taken in.
 
