@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.llm import context_mixing, embeddings, exact, mixing, near, packing, quality, repeats
+from feedloom.llm import (
+    context_mixing, embeddings, exact, mixing, near, packing, pages, quality, repeats, search, spelling,
+)
 from feedloom.workspace import join
 
 
@@ -57,3 +59,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under the mixed model and under plain word counts."""
     return context_mixing.score_texts(spark, table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with its near words and the form it is a variant of."""
+    return spelling.spelling_variants(spark, table(spark, folder, "documents"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract_main_text(table(spark, folder, "pages"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search.rank_documents(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
