@@ -26,21 +26,26 @@ from feedloom.workspace import shared_dir
 
 COSINE = 0.95
 TREES = 6
-# Vectors a leaf should hold about, and how far from a cut, in units of the vectors' length,
-# both sides take a vector.
-LEAF_ROWS = 600
+# Vectors a leaf should hold about.
+LEAF_ROWS = 1000
+# How far from the first cut, in units of the vectors' length, both sides take a vector, and how much
+# narrower that gets with every further cut: a vector's copies stay few however deep the trees are.
 OVERLAP = 0.025
+NARROWING = 0.8
 # Vectors the splits are fitted on at most; no split is made on fewer than FEWEST of them.
 SAMPLE_ROWS = 50_000
 FEWEST = 20
 # Rows of a leaf compared with all others of it at once.
 BLOCK = 1024
+# Rows with more close vectors than this, on average, are compared as whole matrices.
+MANY_CLOSE = 32
 
 
 @dataclass
 class Tree:
     direction: np.ndarray  # (splits, dimensions)
     cut: np.ndarray
+    overlap: np.ndarray
     below: np.ndarray  # next split on either side; -1 - leaf for leaves
     above: np.ndarray
 
@@ -48,27 +53,27 @@ class Tree:
 def grow(sample: np.ndarray, rows: int, seed: int) -> Tree:
     """A tree whose leaves hold about ``LEAF_ROWS`` of ``rows`` vectors like the sample."""
     rng = np.random.default_rng(seed)
-    directions, cuts, below, above, leaves = [], [], [], [], 0
+    directions, cuts, overlaps, below, above, leaves = [], [], [], [], [], 0
 
-    def split(part: np.ndarray) -> int:
+    def split(part: np.ndarray, overlap: float) -> int:
         nonlocal leaves
         if len(part) * rows / max(1, len(sample)) > LEAF_ROWS and len(part) >= FEWEST:
             direction = rng.normal(size=part.shape[1])
             direction /= np.linalg.norm(direction)
             side = part @ direction
             cut = float(np.median(side))
-            low, high = side <= cut + OVERLAP, side > cut - OVERLAP
+            low, high = side <= cut + overlap, side > cut - overlap
             if max(low.sum(), high.sum()) < 0.95 * len(part):
                 me = len(cuts)
-                for values, x in ((directions, direction), (cuts, cut), (below, 0), (above, 0)):
+                for values, x in ((directions, direction), (cuts, cut), (overlaps, overlap), (below, 0), (above, 0)):
                     values.append(x)
-                below[me], above[me] = split(part[low]), split(part[high])
+                below[me], above[me] = (split(part[side_], overlap * NARROWING) for side_ in (low, high))
                 return me
         leaves += 1
         return -leaves
 
-    split(sample)
-    return Tree(np.array(directions).reshape(-1, sample.shape[1]), np.array(cuts), np.array(below, int), np.array(above, int))
+    split(sample, OVERLAP)
+    return Tree(np.array(directions).reshape(-1, sample.shape[1]), np.array(cuts), np.array(overlaps), np.array(below, int), np.array(above, int))
 
 
 def leaves_of(tree: Tree, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -80,31 +85,57 @@ def leaves_of(tree: Tree, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield -1 - node, rows
         elif len(rows):
             side = x[rows] @ tree.direction[node]
-            todo += [(tree.below[node], rows[side <= tree.cut[node] + OVERLAP]),
-                     (tree.above[node], rows[side > tree.cut[node] - OVERLAP])]
+            todo += [(tree.below[node], rows[side <= tree.cut[node] + tree.overlap[node]]),
+                     (tree.above[node], rows[side > tree.cut[node] - tree.overlap[node]])]
+
+
+def _padded(leaves: list[np.ndarray], fill: int) -> np.ndarray:
+    """Lists of leaves as the rows of one matrix."""
+    out = np.full((len(leaves), max(map(len, leaves), default=0)), fill)
+    for i, some in enumerate(leaves):
+        out[i, :len(some)] = some
+    return out
 
 
 def leaf_links(leaf: int, x: np.ndarray, copies: np.ndarray, inside: list[np.ndarray], cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of one leaf: vectors newly linked to it here, and a row it is connected to."""
+    """For each row of one leaf: vectors newly linked to it here, and a row it is connected to.
+
+    Only pairs that are close are looked up in the lists of earlier leaves. Where a row is close to
+    very many others, as among thousands of near copies, a matrix product does it for all at once.
+    """
     n = len(x)
-    earlier = np.unique(np.concatenate([m[m < leaf] for m in inside])) if n else np.zeros(0)
-    member = np.zeros((n, len(earlier) + 1), dtype=np.float32)
-    for i, m in enumerate(inside):
-        member[i, np.searchsorted(earlier, m[m < leaf])] = 1
+    earlier = [m[m < leaf] for m in inside]
+    mine, theirs, member = _padded(earlier, -1), _padded(earlier, -2), None
     linked, group = np.zeros(n, dtype=np.int64), np.arange(n)
-    near = []
+    pairs, crowds = [], []
     for start in range(0, n, BLOCK):
         rows = slice(start, start + BLOCK)
         close = x[rows] @ x.T >= cosine
         close[np.arange(len(close)), np.arange(start, start + len(close))] = False
+        if np.count_nonzero(close) <= MANY_CLOSE * len(close):
+            a, b = np.nonzero(close)
+            a += start
+            met = np.zeros(len(a), dtype=bool)
+            for k in range(mine.shape[1]):
+                met |= (mine[a, k][:, None] == theirs[b]).any(axis=1)
+            np.add.at(linked, a[~met], copies[b[~met]])
+            pairs.append((a, b))
+            continue
+        if member is None:
+            names = np.unique(np.concatenate(earlier))
+            member = np.zeros((n, len(names) + 1), dtype=np.float32)
+            for i, m in enumerate(earlier):
+                member[i, np.searchsorted(names, m)] = 1
         linked[rows] = (close & (member[rows] @ member.T == 0)) @ copies
-        near.append(np.packbits(close, axis=1))
+        crowds.append((start, np.packbits(close, axis=1)))
+    a, b = (np.concatenate([p[side] for p in pairs]) if pairs else np.zeros(0, dtype=int) for side in (0, 1))
     changed = True
     while changed:  # smallest row reachable: neighbours' labels, then labels of labels
         before = group.copy()
-        for k, bits in enumerate(near):
+        np.minimum.at(group, a, group[b])
+        for start, bits in crowds:
             close = np.unpackbits(bits, axis=1, count=n).astype(bool)
-            rows = slice(k * BLOCK, k * BLOCK + len(close))
+            rows = slice(start, start + len(close))
             group[rows] = np.minimum(group[rows], np.where(close, group, n).min(1, initial=n))
         group = group[group]
         changed = (group != before).any()

@@ -79,3 +79,26 @@ in the Software without restriction""",
     ("path string, text string", lambda s, e: licenses.scan_licenses(e))])
 def test_empty_tables(spark, schema, run):
     assert run(spark, spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("many_close", [0, 5, 10_000])
+def test_leaf_links_equal_all_pairs(monkeypatch, many_close):
+    """Every way to compare a leaf gives the counts of new links and the groups of all pairs."""
+    monkeypatch.setattr(embeddings, "MANY_CLOSE", many_close)
+    monkeypatch.setattr(embeddings, "BLOCK", 64)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(30, 16))
+    x = np.concatenate([centres[rng.integers(30, size=150)] + rng.normal(size=(150, 16)) * 0.12, centres[0] + rng.normal(size=(90, 16)) * 0.05])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    copies = rng.integers(1, 4, size=len(x))
+    inside = [np.unique(np.r_[7, rng.integers(0, 12, size=2)]) for _ in x]
+    linked, group = embeddings.leaf_links(7, x, copies, inside, 0.95)
+    close = x @ x.T >= 0.95
+    np.fill_diagonal(close, False)
+    label = np.arange(len(x))
+    for _ in x:
+        label = np.minimum(label, np.where(close, label, len(x)).min(1))
+    assert (group == label).all()
+    for i in range(len(x)):
+        new = [j for j in np.flatnonzero(close[i]) if not any(m < 7 for m in set(inside[i]) & set(inside[j]))]
+        assert linked[i] == copies[new].sum()
