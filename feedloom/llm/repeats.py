@@ -34,7 +34,7 @@ KMER = 24  # a multiple of 8
 # Windows in a fragment at most, and fragments in a shard, about.
 FRAGMENT_WINDOWS = 128
 SHARD_FRAGMENTS = 20_000
-# Names with more fragments than this are dealt out window by window.
+# Fragments of names with more fragments than this are cut again, by a second order of the k-mers.
 CROWDED = 50_000
 # Fragments a task remembers before it starts afresh.
 FOUND_FRAGMENTS = 500_000
@@ -45,9 +45,9 @@ END = 0xFF
 _BYTE_HASH = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def named_fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def named_fragments(texts: list[bytes], length: int = LENGTH, order: int = 0) -> tuple[np.ndarray, ...]:
     """(text index, first window, windows, name, whether the naming k-mer occurs twice or more
-    inside) of the fragments of all texts."""
+    inside) of the fragments of all texts. Another ``order`` picks other k-mers as names."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     ends = sizes.cumsum()
     value = _BYTE_HASH[np.frombuffer(b"".join(texts), dtype=np.uint8)]
@@ -60,7 +60,7 @@ def named_fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarra
     eight, value = value, value[:len(value) - KMER + 8]
     for k in range(8, KMER, 8):
         value = value * np.uint64(factor) + eight[k:k + len(value)]
-    kmers = value = scramble(value)
+    kmers = value = scramble(value + np.uint64(order * 0xD1B54A32D192ED03 % 2**64))
     span, step = length - KMER + 1, 1
     while 2 * step <= span:  # smallest hash of the k-mers in each window
         value = np.minimum(value[:-step], value[step:])
@@ -94,6 +94,43 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
             yield rows, [texts[i] for i in rows]
 
 
+def shared_fragments(texts: list[bytes], names: list[np.ndarray], crowded: list[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
+    """``named_fragments`` limited to the names each text shares with something.
+
+    A fragment with a crowded name is cut where its windows' second names change, and both names
+    together name the pieces: most pieces of a common passage are then equal as a whole, and
+    only those that reach into different surroundings differ.
+    """
+    owner, at, windows, name, twice = named_fragments(texts, length)
+    name = name.view(np.int64)
+    cut = np.searchsorted(owner, np.arange(len(texts) + 1))
+    some, many = np.zeros(len(name), dtype=bool), np.zeros(len(name), dtype=bool)
+    for k in range(len(texts)):
+        mine = slice(cut[k], cut[k + 1])
+        some[mine], many[mine] = np.isin(name[mine], names[k]), np.isin(name[mine], crowded[k])
+    whole = tuple(x[some] for x in (owner, at, windows, name, twice))
+    split = np.flatnonzero(many)
+    if not len(split):
+        return whole
+    part, start, size, second, again = named_fragments(
+        [texts[owner[i]][at[i]:at[i] + windows[i] + length - 1] for i in split], length, order=1)
+    of = split[part]
+    both = tuple(np.concatenate(x) for x in zip(whole, (owner[of], at[of] + start, size, name[of] ^ second.view(np.int64), again)))
+    by = np.lexsort((both[1], both[0]))
+    return tuple(x[by] for x in both)
+
+
+def merged_spans(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(doc_id, start, stop) spans with those that touch or overlap made one."""
+    out: list[tuple[int, int, int]] = []
+    for doc, start, stop in sorted(spans):
+        if out and out[-1][0] == doc and start <= out[-1][2]:
+            out[-1] = (doc, out[-1][1], max(stop, out[-1][2]))
+        else:
+            out.append((doc, start, stop))
+    return out
+
+
 def suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
     """All suffixes in order; each stops at its fragment's end, and equal ones follow the text."""
     n = len(text)
@@ -180,7 +217,7 @@ def _index_shard(length: int):
                 base += len(c) + 1
                 for run_ in np.split(repeated, np.flatnonzero(np.diff(repeated) > 1) + 1) if len(repeated) else ():
                     spans.append((doc[i], at[i] + run_[0], at[i] + run_[-1] + length))
-        columns = list(zip(*spans)) or [[], [], []]
+        columns = list(zip(*merged_spans(spans))) or [[], [], []]
         return pa.table({k: pa.array(np.array(v, dtype=np.int64)) for k, v in zip(("doc_id", "start", "stop"), columns)})
 
     return run
@@ -225,24 +262,22 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, w
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for rows, block in _blocks(batch):
-                owner, at, windows, name, twice = named_fragments(block, length)
-                name, out = name.view(np.int64), []
-                cut = np.searchsorted(owner, np.arange(len(block) + 1))
+                wanted_names, crowded_names = ([batch[c][r].values.to_numpy() for r in rows] for c in ("names", "crowded"))
+                owner, *columns = shared_fragments(block, wanted_names, crowded_names, length)
+                cut, out = np.searchsorted(owner, np.arange(len(block) + 1)), []
                 for k in np.argsort(ids[rows], kind="stable").tolist():
-                    doc, text, mine = int(ids[rows[k]]), block[k], slice(cut[k], cut[k + 1])
-                    crowded = np.isin(name[mine], batch["crowded"][rows[k]].values.to_numpy())
-                    some = crowded | np.isin(name[mine], batch["names"][rows[k]].values.to_numpy())
-                    for start, many, key, doubled, split in zip(*(x[mine][some].tolist() for x in (at, windows, name, twice)),
-                                                               crowded[some].tolist()):
-                        for a, w in [(start + j, 1) for j in range(many)] if split else [(start, many)]:
-                            content = text[a:a + w + length - 1]
-                            # Of equal fragments in one task, only those before all others move with their text.
-                            digest = xxhash.xxh3_128_intdigest(content)
-                            known = found.get(digest, (doc, a)) < (doc, a)
-                            if not known:
-                                found[digest] = (doc, a)
-                            window = xxhash.xxh3_64_intdigest(content) - 2**63 if split else key
-                            out.append((window, doc, a, w, doubled and not split, None if known else content))
+                    doc, text = int(ids[rows[k]]), block[k]
+                    for a, w, key, doubled in zip(*(x[cut[k]:cut[k + 1]].tolist() for x in columns)):
+                        content = text[a:a + w + length - 1]
+                        # Of equal fragments in one task, only those before all others move with their text.
+                        digest = xxhash.xxh3_128_intdigest(content)
+                        if found.get(digest, (doc, a)) >= (doc, a):
+                            found[digest] = (doc, a)
+                            out.append((key, doc, a, w, doubled, content))
+                        elif out and out[-1][-1] is None and out[-1][1] == doc and out[-1][2] + out[-1][3] == a:
+                            out[-1] = (*out[-1][:3], out[-1][3] + w, False, None)
+                        else:
+                            out.append((key, doc, a, w, False, None))
                 if len(found) > FOUND_FRAGMENTS:
                     found.clear()
                 if out:
