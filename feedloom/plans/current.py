@@ -16,7 +16,7 @@ from feedloom.operators.joins import semi_join_small
 from feedloom.operators.latest import hour_bucket, latest_per_key, next_in_order, previous_in_order
 from feedloom.plans.reports import opening_minutes
 from feedloom.schema import TAGGED_COLUMNS
-from feedloom.sources import snapshots
+from feedloom.sources import buckets, snapshots
 from feedloom.sources.feeds import BRANDS, FEEDS_SQL, HOURS_BRANDS, union_feeds, union_feeds_by_file
 from feedloom.workspace import run_dir
 
@@ -33,17 +33,19 @@ def current_records(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, PLACE_KEY, RANK, count_as="deliveries").select(*CURRENT_COLUMNS)
 
 
-def upsert_current(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
-    """Merge conformed deliveries into the stored current table and store the new version.
+def upsert_current(spark: SparkSession, store: str, rows: DataFrame, source: str | None = None) -> DataFrame:
+    """Merge conformed deliveries into the stored current table; returns the whole table.
 
-    Stored rows carry their delivery counts, which add up with the new rows' counts.
+    Stored rows carry their delivery counts, which add up with the new rows' counts. Only the
+    buckets of places that the deliveries touch are read and written (see ``sources.buckets``).
     """
-    incoming = rows.withColumn("_n", F.lit(1).cast("bigint"))
-    stored = snapshots.read_latest(spark, store)
+    merge = buckets.Merge(spark, store, rows, PLACE_KEY, source)
+    incoming, stored = rows.withColumn("_n", F.lit(1).cast("bigint")), merge.stored()
     if stored is not None:
         incoming = stored.withColumnRenamed("deliveries", "_n").select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(incoming, PLACE_KEY, RANK, count_as="deliveries", count_from="_n")
-    return snapshots.write_next(spark, merged.select(*CURRENT_COLUMNS), store).select(*CURRENT_COLUMNS)
+    merge.write(latest_per_key(incoming, PLACE_KEY, RANK, count_as="deliveries", count_from="_n").select(*CURRENT_COLUMNS))
+    merge.commit()
+    return buckets.read_table(spark, store)
 
 
 def current_places(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -95,23 +97,19 @@ def history_from_rows(state_rows: DataFrame, bucket_seconds: int = 3600) -> Data
 
 
 def merge_history(spark: SparkSession, store: str, deliveries: DataFrame) -> DataFrame:
-    """Merge new deliveries into the stored history and store the new version.
+    """Merge new deliveries into the stored history; returns the whole history.
 
-    The store keeps one state per extraction time next to the versions; places touched by the new
-    deliveries are rebuilt from their state rows (so a late row lands in its place in time
-    and closes or splits the right version), other places keep their stored versions.
+    The store keeps one state per extraction time next to the versions. The versions of the
+    touched buckets are rebuilt from their states, so a late row lands in its place in time and
+    closes or splits the right version; all other buckets keep their files.
     """
-    new_state = deliveries.select(*PLACE_KEY, *EVENT_ORDER, *STATE)
-    state_root, hist_root = f"{store}/state", f"{store}/history"
-    old_state = snapshots.read_latest(spark, state_root)
-    old_hist = snapshots.read_latest(spark, hist_root)
-    state = new_state if old_state is None else old_state.unionByName(new_state)
-    state = snapshots.write_next(spark, one_state_per_extraction(state), state_root)
-    touched = new_state.select(*PLACE_KEY).distinct()
-    rebuilt = history_from_rows(state.join(touched, PLACE_KEY, "left_semi"))
-    if old_hist is not None:
-        rebuilt = old_hist.join(touched, PLACE_KEY, "left_anti").select(*HISTORY_COLUMNS).unionByName(rebuilt)
-    return snapshots.write_next(spark, rebuilt.select(*HISTORY_COLUMNS), hist_root).select(*HISTORY_COLUMNS)
+    new = deliveries.select(*PLACE_KEY, *RANK)
+    merge = buckets.Merge(spark, store, new, PLACE_KEY)
+    stored = merge.stored("states")
+    states = merge.write(one_state_per_extraction(new if stored is None else stored.unionByName(new)), "states")
+    merge.write(history_from_rows(states).select(*HISTORY_COLUMNS), "versions")
+    merge.commit()
+    return buckets.read_table(spark, store, "versions")
 
 
 def place_change_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -12,7 +12,10 @@ counts only once ``commit`` has marked it, after all parts are written.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedloom.workspace import join
 
@@ -81,6 +84,25 @@ def commit(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file, replacing it if it exists."""
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders right under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
+def schema_from_json(text: str) -> StructType:
+    return StructType.fromJson(json.loads(text))
+
+
 def new_files(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """The names in ``rows._file`` that no committed version under ``root`` has taken in.
 

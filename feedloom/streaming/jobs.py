@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import key_counts
-from feedloom.operators.latest import latest_per_key
-from feedloom.plans.current import CURRENT_COLUMNS, CURRENT_PLACES_SQL, PLACE_KEY, RANK
+from feedloom.plans.current import CURRENT_PLACES_SQL, upsert_current
 from feedloom.plans.keys import current_keys, store_refreshed_keys, stored_key_rows
 from feedloom.plans.places import catalog_base
 from feedloom.plans.publish import seal_rows
-from feedloom.sources import snapshots
+from feedloom.sources import buckets, snapshots
 from feedloom.sources.feeds import FEEDS_SQL
 from feedloom.streaming.feeds import feeds_stream, run_to_end
 from feedloom.workspace import join, run_dir
@@ -52,12 +51,7 @@ def upsert_current_batch(spark: SparkSession, store: str, batch: DataFrame, name
     merged already is skipped."""
     if snapshots.path_from(spark, store, name):
         return
-    incoming = batch.withColumn("_n", F.lit(1).cast("bigint"))
-    base = snapshots.read_latest(spark, store)
-    if base is not None:
-        incoming = base.withColumnRenamed("deliveries", "_n").select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(incoming, PLACE_KEY, RANK, count_as="deliveries", count_from="_n")
-    snapshots.write_next(spark, merged.select(*CURRENT_COLUMNS), store, name)
+    upsert_current(spark, store, batch, name)
 
 
 def run_current_places(spark: SparkSession, sources, store: str, checkpoint: str,
@@ -70,7 +64,7 @@ def stream_current_places(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream_current_places")
     store = join(base, "current")
     run_current_places(spark, folder, store, join(base, "checkpoint"))
-    return snapshots.read_latest(spark, store).select(*CURRENT_COLUMNS)
+    return buckets.read_table(spark, store)
 
 
 # Hourly delivery counts.

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedloom.plans import current, reports
-from feedloom.sources import snapshots
+from feedloom.sources import buckets, snapshots
 from feedloom.streaming import jobs
 from helpers import assert_same, duckdb_rows, rows_of
 
@@ -56,7 +56,7 @@ def test_current_places_survive_restart_and_replay(spark, sf001, scratch, feed_d
     jobs.run_current_places(spark, src, store, cp, max_files_per_trigger=1)
     drop_last_commit(cp)  # as if the job stopped after writing but before committing
     jobs.run_current_places(spark, src, store, cp, max_files_per_trigger=1)
-    got = snapshots.read_latest(spark, store).select(*current.CURRENT_COLUMNS)
+    got = buckets.read_table(spark, store)
     assert_same(got, sf001, current.CURRENT_PLACES_SQL)
 
 
@@ -154,7 +154,7 @@ def test_second_stream_adds_to_the_same_store(spark, sf001, scratch, feed_dir):
         jobs.run_current_places(spark, src, store, os.path.join(scratch, f"cp{n}"))
         jobs.run_publish(spark, src, initial, keys, out, q, os.path.join(scratch, f"pub{n}"))
         total = duckdb_rows(sf001, f"SELECT count(*) FROM ({current.FEEDS_SQL})")[0][0]
-        assert snapshots.read_latest(spark, store).agg({"deliveries": "sum"}).first()[0] == n * total
+        assert buckets.read_table(spark, store).agg({"deliveries": "sum"}).first()[0] == n * total
         rows = jobs.read_batches(spark, out, jobs.PUBLISHED_COLUMNS).count()
         first = rows if n == 1 else first
         assert rows == n * first
