@@ -2,8 +2,9 @@
 
 A fitted vocabulary is a model, like a fitted ``StringIndexerModel``: the labels are counted
 in a distributed aggregation (partial counts per partition, so a hot label costs nothing
-extra) and only the ranked label list, whose size is checked, comes back to the driver.
-Applying it is a literal lookup inside the projection, with no join or Python.
+extra) and ranked. A short list comes back to the driver and is applied as a literal lookup inside the
+projection, with no join or Python. ``Labels`` holds vocabularies of any size: long ones stay a
+table, and codes are built from indexes joined to the rows.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.functions.text import distinct_non_blank
+from feedloom.operators.joins import keyed_join
 from feedloom.workspace import shared_dir
 
-# Upper bound on vocabulary size: each label becomes one array entry per row.
+# Labels in a list that is brought to the driver and put into plans; longer ones stay tables.
 MAX_LABELS = 10_000
 
 
@@ -83,17 +84,54 @@ def ranked_labels(spark: SparkSession, counts: DataFrame, label: str, index: str
     return placed.join(F.broadcast(offsets), "_part").select(label, "row_count", place.cast("double").alias(index))
 
 
-def fit_array_vocabulary(df: DataFrame, array_col: str, max_labels: int = MAX_LABELS) -> Vocabulary:
-    """Vocabulary of an array column: a label's count is the number of rows containing it."""
-    labels = df.select(F.explode(distinct_non_blank(F.col(array_col))).alias("_label"))
-    return rank_labels(label_counts(labels, "_label"), "_label", max_labels)
-
-
 def fit_vocabulary(df: DataFrame, col: str, max_labels: int = MAX_LABELS) -> Vocabulary:
     """Vocabulary of a scalar column over the frame's rows (NULL never a label)."""
     return rank_labels(label_counts(df.select(F.col(col).alias("_label")), "_label"), "_label", max_labels)
 
 
+@dataclass(frozen=True)
+class Labels:
+    """A vocabulary of any size: a short list, or a table of (label, index)."""
+
+    size: int
+    short: Vocabulary | None
+    table: DataFrame | None
+
+
+def fit_labels(spark: SparkSession, labels: DataFrame, label: str) -> Labels:
+    """The labels of a scalar column, ranked by the number of rows that hold them."""
+    counts = label_counts(labels, label)
+    try:
+        short = rank_labels(counts, label, MAX_LABELS)
+        return Labels(short.size, short, None)
+    except VocabularyTooLarge:
+        ranked = ranked_labels(spark, counts, label, "index").select(F.col(label).alias("label"), "index")
+        return Labels(ranked.count(), None, ranked)
+
+
+def with_index(rows: DataFrame, column: str, labels: Labels, name: str) -> DataFrame:
+    """``rows`` with the 0-based index (double) of a label column; NULL for NULL and unknown labels."""
+    if labels.short is not None:
+        return rows.withColumn(name, index_of(F.col(column), labels.short))
+    indexes = labels.table.select(F.col("label").alias("_label"), F.col("index").alias(name))
+    return keyed_join(rows.withColumn("_label", F.col(column)), indexes, "_label", "left").select(*rows.columns, name)
+
+
+def with_flags(rows: DataFrame, column: str, labels: Labels, name: str) -> DataFrame:
+    """``rows`` with one 0/1 int per label in index order: 1 when the array column holds that label.
+
+    For a long vocabulary, each distinct array is indexed once and its positions are joined to the rows.
+    """
+    if labels.short is not None:
+        return rows.withColumn(name, multi_hot(F.col(column), labels.short))
+    text = F.to_json(F.coalesce(F.col(column), F.array().cast("array<string>")))
+    found = rows.select(text.alias("_set"), column).distinct().select("_set", F.explode(F.array_distinct(column)).alias("label"))
+    places = keyed_join(found, labels.table, "label").groupBy("_set").agg(F.collect_set(F.col("index").cast("int")).alias("_at")).checkpoint()
+    flags = F.transform(F.sequence(F.lit(0), F.lit(labels.size - 1)),
+                        lambda i: F.coalesce(F.array_contains("_at", i), F.lit(False)).cast("int"))
+    return keyed_join(rows.withColumn("_set", text), places, "_set", "left").select(*rows.columns, flags.alias(name))
+
+
 def _labels_literal(vocab: Vocabulary) -> Column:
     return F.array(*[F.lit(x) for x in vocab.labels]).cast("array<string>")
 
@@ -106,7 +144,7 @@ def index_of(value: Column, vocab: Vocabulary) -> Column:
     return F.when(pos > 0, (pos - 1).cast("double"))
 
 
-def one_hot_vector(index: Column, vocab: Vocabulary, drop_last: bool = True) -> Column:
+def one_hot_vector(index: Column, vocab: Vocabulary | Labels, drop_last: bool = True) -> Column:
     """Dense one-hot array: k-1 entries (``drop_last``) or k; the dropped label is all zeros."""
     width = vocab.size - 1 if drop_last else vocab.size
     if width <= 0:
@@ -118,7 +156,7 @@ def one_hot_vector(index: Column, vocab: Vocabulary, drop_last: bool = True) ->
     )
 
 
-def one_hot_text(index: Column, vocab: Vocabulary, drop_last: bool = True) -> Column:
+def one_hot_text(index: Column, vocab: Vocabulary | Labels, drop_last: bool = True) -> Column:
     """Sparse-vector text as MLlib prints it: ``(n,[i],[1.0])``, or ``(n,[],[])`` when dropped."""
     return sparse_text(index, vocab.size - 1 if drop_last else vocab.size)
 

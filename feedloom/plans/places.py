@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.postal import province, province_sql
 from feedloom.functions.text import distinct_non_blank
 from feedloom.operators.encoding import (
-    Vocabulary, fit_array_vocabulary, fit_vocabulary, index_of, multi_hot, one_hot_vector,
+    Labels, fit_labels, one_hot_vector, with_flags, with_index,
 )
 from feedloom.operators.conform import conform, union_all
 from feedloom.operators.partitions import spread
@@ -43,16 +43,17 @@ def catalog_base(feeds: DataFrame) -> DataFrame:
     return add_lat_long(out)
 
 
-def service_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
+def service_vocabulary(spark: SparkSession, folder: str) -> Labels:
     """Service labels ranked by the number of records offering them, over the service feeds."""
-    return fit_array_vocabulary(union_feeds(spark, folder, SERVICE_BRANDS), "handoverServices")
+    offered = F.explode(distinct_non_blank(F.col("handoverServices"))).alias("service")
+    return fit_labels(spark, union_feeds(spark, folder, SERVICE_BRANDS).select(offered), "service")
 
 
 def places_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered record of every brand, enriched, with multi-hot service flags."""
     vocab = service_vocabulary(spark, folder)
     base = catalog_base(union_feeds(spark, folder))
-    return base.withColumn("handoverServices_flags", multi_hot(F.col("handoverServices"), vocab))
+    return with_flags(base, "handoverServices", vocab, "handoverServices_flags")
 
 
 def places_per_brand_province(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,9 +150,8 @@ def count_combinations(groups: DataFrame, by: str, name: str) -> DataFrame:
     return with_combinations(groups).groupBy(by).agg(F.sum(F.size("_combos")).cast("bigint").alias(name))
 
 
-def add_service_codes(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
-    idx = index_of(F.col("handoverServices"), vocab)
-    return rows.withColumn("handoverServices_numeric", idx).withColumn(
+def add_service_codes(rows: DataFrame, vocab: Labels) -> DataFrame:
+    return with_index(rows, "handoverServices", vocab, "handoverServices_numeric").withColumn(
         "handoverServices_onehot", one_hot_vector(F.col("handoverServices_numeric"), vocab)
     )
 
@@ -162,10 +162,10 @@ def exploded_groups(spark: SparkSession, feeds: DataFrame) -> DataFrame:
     return combination_groups(spread(feeds)).checkpoint(eager=True)
 
 
-def wide_vocabulary(groups: DataFrame) -> Vocabulary:
+def wide_vocabulary(groups: DataFrame) -> Labels:
     """Service labels ranked by the number of wide rows that hold them."""
     services = with_combinations(groups).select(F.explode("_combos.handoverServices").alias("handoverServices"))
-    return fit_vocabulary(services, "handoverServices")
+    return fit_labels(groups.sparkSession, services, "handoverServices")
 
 
 def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import distinct_non_blank, is_blank, utc_timestamp
 from feedloom.operators.encoding import (
-    index_of, index_text, label_counts, multi_hot, one_hot_vector, ranked_labels, sparse_text,
+    index_text, label_counts, one_hot_vector, ranked_labels, sparse_text, with_flags, with_index,
 )
 from feedloom.operators.joins import keyed_join
 from feedloom.plans.places import service_vocabulary
@@ -47,8 +47,7 @@ def _service_rows(spark: SparkSession, folder: str) -> DataFrame:
 def service_one_hot_vector(spark: SparkSession, folder: str) -> DataFrame:
     """Per record and distinct service: its index and a one-hot vector dropping the last label."""
     vocab = service_vocabulary(spark, folder)
-    rows = _service_rows(spark, folder)
-    rows = rows.withColumn("service_index", index_of(F.col("service"), vocab))
+    rows = with_index(_service_rows(spark, folder), "service", vocab, "service_index")
     return rows.withColumn("service_vector", one_hot_vector(F.col("service_index"), vocab))
 
 
@@ -72,8 +71,8 @@ def service_one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 def service_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed row of every brand: one 0/1 flag per service label, in index order."""
     vocab = service_vocabulary(spark, folder)
-    df = union_feeds(spark, folder)
-    return df.select(*ROW_ID_COLUMNS, multi_hot(F.col("handoverServices"), vocab).alias("handoverServices_flags"))
+    rows = union_feeds(spark, folder).select(*ROW_ID_COLUMNS, "handoverServices")
+    return with_flags(rows, "handoverServices", vocab, "handoverServices_flags").drop("handoverServices")
 
 
 def service_encoder_reuse(spark: SparkSession, folder: str, cutoff: str = "2026-04-01 00:00:00",
