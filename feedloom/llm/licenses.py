@@ -91,8 +91,10 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES, sim
     alike. Other columns of ``files`` are carried through unless they clash with the result's.
     """
     own_columns = ("license", "similarity", "found_in")
-    extra = [c for c in files.columns if c not in (*own_columns, "path", "text")]
-    files = files.select("path", F.coalesce("text", F.lit("")).alias("text"), *extra)
+    # Carried columns travel under names of their own, so theirs may be any.
+    carried = [c for c in files.columns if c not in (*own_columns, "path", "text")]
+    extra = [f"carried_{i}" for i in range(len(carried))]
+    files = files.select("path", F.coalesce("text", F.lit("")).alias("text"), *[F.col(f"`{c}`").alias(e) for c, e in zip(carried, extra)])
     weight, rarest = word_weights(files, notices)
     templates = [(name, len(_words(t)), _vector(_words(t), weight, rarest)) for name, texts in sorted(notices.items()) for t in texts]
     # A window's cosine is at most the root of the squares of the notice's words it holds.
@@ -140,6 +142,6 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES, sim
         F.max_by(F.struct("above", "granted", "granted_similarity"), "depth").alias("from"))
     inherits = F.col("license").isNull()
     return keyed_join(own, nearest, "_dir", "left").select(
-        "path", *extra, F.coalesce("license", "from.granted").alias("license"),
+        "path", *[F.col(e).alias(c) for c, e in zip(carried, extra)], F.coalesce("license", "from.granted").alias("license"),
         F.coalesce("similarity", "from.granted_similarity").alias("similarity"),
         F.when(~inherits, F.lit("file")).otherwise(F.col("from.above")).alias("found_in"))
