@@ -1,9 +1,9 @@
 """Preference data from pairs of a chosen and a rejected conversation.
 
 The turns both conversations begin with are rendered once, as the prompt. What follows in
-either of them is its completion; there, only what the assistant says is trained on. Turns
-stay rows of their own, so a conversation of any length is spread like any other data; a
-reader that wants whole texts joins the rows of a pair by part and turn.
+either of them is its completion; there, only what the assistant says is trained on.
+``preference_turns`` finds and renders the parts turn by turn, and ``preference_pairs`` puts them
+together, one row for each pair.
 """
 
 from __future__ import annotations
@@ -43,3 +43,25 @@ def preference_turns(chosen: DataFrame, rejected: DataFrame, turn_format: str =
     return placed.withColumn("part", F.explode(sides)).select(
         "conv_id", "part", "turn", "role", F.format_string(turn_format, "role", "text").alias("text"),
         ((F.col("part") != "prompt") & (F.col("role") == TRAINED_ROLE)).alias("trained"))
+
+
+def preference_pairs(chosen: DataFrame, rejected: DataFrame, turn_format: str = TURN_FORMAT) -> DataFrame:
+    """One row per pair of conversations: conv_id, prompt, chosen, rejected.
+
+    ``prompt`` is the text of the common turns. Each completion is the list of its rendered turns, in
+    order, each with ``trained``: whether its text counts in training. A completion is an empty list when
+    a conversation ends with the common turns or is missing. Odd rows are treated as in
+    ``preference_turns``; a pair becomes one row, which has to fit in memory like any training example.
+    """
+    turns = preference_turns(chosen, rejected, turn_format)
+    held = F.struct("turn", "role", "text", "trained")
+
+    def part(name: str):
+        return F.array_sort(F.collect_list(F.when(F.col("part") == name, held)))
+
+    def masked(turns_of: str):
+        return F.transform(turns_of, lambda t: F.struct(t.getField("text").alias("text"), t.getField("trained").alias("trained")))
+
+    return turns.groupBy("conv_id").agg(*[part(name).alias(name) for name in ("prompt", "chosen", "rejected")]).select(
+        "conv_id", F.array_join(F.transform("prompt", lambda t: t.getField("text")), "").alias("prompt"),
+        masked("chosen").alias("chosen"), masked("rejected").alias("rejected"))

@@ -36,6 +36,30 @@ def test_preference_turns(spark):
                    (1, "rejected", 2, False), (2, "prompt", 0, False), (3, "chosen", 0, True)}
 
 
+def test_preference_pairs_hold_whole_texts(spark):
+    # Made-up chats, written out of order.
+    said = lambda *turns: [(i, n, role, text) for i, n, role, text in turns]
+    chosen = said((1, 2, "user", "and?"), (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 3, "assistant", "more"), (2, 0, "user", "x"))
+    rejected = said((1, 0, "user", "hi"), (1, 1, "assistant", "no"), (2, 0, "user", "x"), (3, 0, "assistant", "lone"))
+    make = lambda r: spark.createDataFrame([(*t, 0) for t in r], "conv_id long, turn long, role string, text string, prompt int")
+    got = {r.conv_id: (r.prompt, [tuple(t) for t in r.chosen], [tuple(t) for t in r.rejected])
+           for r in preferences.preference_pairs(make(chosen), make(rejected)).collect()}
+    assert got == {
+        1: ("<|user|>\nhi<|end|>\n",
+            [("<|assistant|>\nyes<|end|>\n", True), ("<|user|>\nand?<|end|>\n", False), ("<|assistant|>\nmore<|end|>\n", True)],
+            [("<|assistant|>\nno<|end|>\n", True)]),
+        2: ("<|user|>\nx<|end|>\n", [], []),
+        3: ("", [], [("<|assistant|>\nlone<|end|>\n", True)])}
+
+
+def test_licence_scan_carries_any_column(spark):
+    rows = [("a/LICENSE", "Released under the MIT License.", 1, "x", 2, 3), ("a/b.txt", "", 4, "y", 5, 6)]
+    frame = spark.createDataFrame(rows, "path string, text string, `from` int, _dir string, above int, carried_1 int")
+    got = licenses.scan_licenses(frame)
+    assert got.columns == ["path", "from", "_dir", "above", "carried_1", "license", "similarity", "found_in"]
+    assert sorted(tuple(r)[:6] for r in got.collect()) == [("a/LICENSE", 1, "x", 2, 3, "MIT"), ("a/b.txt", 4, "y", 5, 6, "MIT")]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = {"a/LICENSE": "Released under the MIT License.", "a/b/c.txt": "nothing here", "a/b/COPYING": "Licensed under the Apache License, Version 2.0",
              "a/d/e.txt": None, "f.txt": "text\nlicensed under CC BY-NC 4.0\nmore text", "g/h.txt": "the license of this text is unclear",
