@@ -100,7 +100,11 @@ class Labels:
 
 def fit_labels(spark: SparkSession, labels: DataFrame, label: str) -> Labels:
     """The labels of a scalar column, ranked by the number of rows that hold them."""
-    counts = label_counts(labels, label)
+    return labels_from_counts(spark, label_counts(labels, label), label)
+
+
+def labels_from_counts(spark: SparkSession, counts: DataFrame, label: str) -> Labels:
+    """The labels of a (label, row_count) table, ranked by their counts."""
     try:
         short = rank_labels(counts, label, MAX_LABELS)
         return Labels(short.size, short, None)

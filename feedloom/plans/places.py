@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.postal import province, province_sql
 from feedloom.functions.text import distinct_non_blank
 from feedloom.operators.encoding import (
-    Labels, fit_labels, one_hot_vector, with_flags, with_index,
+    Labels, fit_labels, labels_from_counts, one_hot_vector, with_flags, with_index,
 )
 from feedloom.operators.conform import conform, union_all
 from feedloom.operators.partitions import spread
@@ -129,13 +129,17 @@ def combination_groups(feeds: DataFrame) -> DataFrame:
     return base.groupBy(*SCALAR_COLUMNS).agg(F.collect_set("_arrays").alias("_variants"))
 
 
+def _product(arrays: Column) -> Column:
+    return _combinations(*[arrays.getField(n) for n in ("closures", "services", "partners", "hours")])
+
+
+def _distinct_products() -> Column:
+    return F.array_distinct(F.flatten(F.transform("_variants", _product)))
+
+
 def with_combinations(groups: DataFrame) -> DataFrame:
     """Groups with ``_combos``, the distinct combinations of their records' array elements."""
-    def product(a):
-        return _combinations(*[a.getField(n) for n in ("closures", "services", "partners", "hours")])
-
-    combos = F.when(F.size("_variants") == 1, product(F.col("_variants")[0])) \
-        .otherwise(F.array_distinct(F.flatten(F.transform("_variants", product))))
+    combos = F.when(F.size("_variants") == 1, _product(F.col("_variants")[0])).otherwise(_distinct_products())
     return groups.withColumn("_combos", combos).drop("_variants")
 
 
@@ -146,8 +150,15 @@ def explode_groups(groups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def count_combinations(groups: DataFrame, by: str, name: str) -> DataFrame:
-    """Wide rows per value of ``by``, counted without exploding them."""
-    return with_combinations(groups).groupBy(by).agg(F.sum(F.size("_combos")).cast("bigint").alias(name))
+    """Wide rows per value of ``by``, counted without exploding them.
+
+    The elements of each array are distinct, so a group with one set of arrays has as many rows as
+    the product of their sizes; only groups with several sets are multiplied out.
+    """
+    only = F.col("_variants")[0]
+    sizes = [F.size(only.getField(n)).cast("bigint") for n in ("closures", "services", "partners", "hours")]
+    rows = F.when(F.size("_variants") == 1, sizes[0] * sizes[1] * sizes[2] * sizes[3]).otherwise(F.size(_distinct_products()))
+    return groups.groupBy(by).agg(F.sum(rows).cast("bigint").alias(name))
 
 
 def add_service_codes(rows: DataFrame, vocab: Labels) -> DataFrame:
@@ -164,8 +175,12 @@ def exploded_groups(spark: SparkSession, feeds: DataFrame) -> DataFrame:
 
 def wide_vocabulary(groups: DataFrame) -> Labels:
     """Service labels ranked by the number of wide rows that hold them."""
-    services = with_combinations(groups).select(F.explode("_combos.handoverServices").alias("handoverServices"))
-    return fit_labels(groups.sparkSession, services, "handoverServices")
+    only, single = F.col("_variants")[0], F.size("_variants") == 1
+    others = [F.size(only.getField(n)).cast("bigint") for n in ("closures", "partners", "hours")]
+    held = groups.where(single).select(F.explode(only.getField("services")).alias("handoverServices"), (others[0] * others[1] * others[2]).alias("n"))
+    mixed = with_combinations(groups.where(~single)).select(F.explode("_combos.handoverServices").alias("handoverServices"), F.lit(1).cast("bigint"))
+    counts = held.union(mixed).where("handoverServices IS NOT NULL").groupBy("handoverServices").agg(F.sum("n").alias("row_count"))
+    return labels_from_counts(groups.sparkSession, counts, "handoverServices")
 
 
 def places_exploded(spark: SparkSession, folder: str, brands=BRANDS) -> DataFrame:

@@ -19,7 +19,7 @@ from feedloom.sources import snapshots
 from feedloom.workspace import join
 
 # Buckets of a new store. A store keeps its number; large tables want more of them.
-BUCKETS = 64
+BUCKETS = 32
 ROWS = "rows"
 _LAYOUT = "buckets.json"
 
