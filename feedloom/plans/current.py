@@ -186,13 +186,15 @@ _CURRENT_SQL = """
 SELECT * EXCLUDE (_rn) FROM (
   SELECT f.*, count(*) OVER (PARTITION BY brand, placeId) AS deliveries,
          row_number() OVER (PARTITION BY brand, placeId ORDER BY extractedAt DESC, deliveredAt DESC,
-                            isActive DESC NULLS LAST, sourceStatus DESC NULLS LAST, temporaryClosures DESC NULLS LAST) AS _rn
+                            isActive DESC NULLS LAST, sourceStatus DESC NULLS LAST, temporaryClosures DESC NULLS LAST,
+                            {others}) AS _rn
   FROM ({feeds}) f {where}) WHERE _rn = 1
 """
-CURRENT_PLACES_SQL = _CURRENT_SQL.format(feeds=FEEDS_SQL, where="")
+_OTHERS_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TAGGED_COLUMNS if c not in PLACE_KEY + RANK)
+CURRENT_PLACES_SQL = _CURRENT_SQL.format(feeds=FEEDS_SQL, where="", others=_OTHERS_SQL)
 PLACES_AS_OF_SQL = f"""
 SELECT * EXCLUDE (deliveries) FROM ({_CURRENT_SQL.format(
-    feeds=FEEDS_SQL, where="WHERE extractedAt <= TIMESTAMPTZ '2026-04-01 00:00:00+00'")})
+    feeds=FEEDS_SQL, others=_OTHERS_SQL, where="WHERE extractedAt <= TIMESTAMPTZ '2026-04-01 00:00:00+00'")})
 """
 PLACE_CHANGE_HISTORY_SQL = f"""
 WITH r AS (SELECT brand, placeId, extractedAt, isActive, sourceStatus, temporaryClosures FROM ({FEEDS_SQL})
