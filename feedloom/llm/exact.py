@@ -75,7 +75,7 @@ def merged_runs(digests: DataFrame, n_rows: int, keep: str = "smallest") -> Data
         F.lit(1).cast("bigint").alias("group_size")))
     for place in range(rounds):
         moved = F.col("run") + (_digit(home, place) - _digit(F.col("run"), place)) * FANOUT**place
-        runs = merge(runs.withColumn("run", moved.cast("bigint")).repartition(FANOUT**rounds, "run"))
+        runs = merge(runs.withColumn("run", moved.cast("bigint")).repartitionById(FANOUT**rounds, F.col("run").cast("int")))
     return runs.drop("run")
 
 
