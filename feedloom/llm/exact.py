@@ -61,8 +61,9 @@ def merged_runs(digests: DataFrame, n_rows: int, keep: str = "smallest") -> Data
     while FANOUT**rounds * RUN_ROWS < n_rows:
         rounds += 1
     best = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("keep_id")
-    # The first digest bytes as a number: its low digits name the run a text ends up in.
-    home = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint")
+    # The first digest bytes as a number: its low digits name the run a text ends up in. Six bytes,
+    # since division is in doubles, which would round the low digits of a larger number away.
+    home = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint")
 
     def merge(runs: DataFrame) -> DataFrame:
         return runs.select("run", "digest", "n_bytes", "keep_id", "group_size").sortWithinPartitions(
