@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedloom.plans import places, publish, shoppers, storage
+from feedloom.sources import files
 from helpers import assert_same, duckdb_rows, rows_of
 
 USABLE_SQL = """SELECT placeId FROM place_keys WHERE placeId IS NOT NULL
@@ -80,6 +81,12 @@ def test_catalog_write_replaces_everything(spark, sf001, scratch):
     assert sorted(d for d in os.listdir(out) if d.startswith("brand=")) == ["brand=VELA", "brand=ZUNO"]
 
 
+def test_published_files_are_compressed_with_zstd(spark, scratch):
+    files.write_partitioned(spark.createDataFrame([("VELA", 1)], "brand string, placeId long"), os.path.join(scratch, "out"))
+    written = [n for _, _, names in os.walk(scratch) for n in names if n.endswith(".parquet")]
+    assert written and all(n.endswith(".zstd.parquet") for n in written)
+
+
 def test_partition_filter_reads_only_its_folders(spark, sf001, scratch):
     out = os.path.join(scratch, "cat")
     storage.write_catalog(places.places_catalog(spark, sf001), out)
