@@ -2,7 +2,7 @@
 
 import random
 
-from feedloom.operators.components import components
+from feedloom.operators.components import components, connected_groups
 
 
 def brute(edges):
@@ -43,3 +43,18 @@ def test_random_graph_with_hub_loops_and_nulls(spark):
 
 def test_no_edges(spark):
     assert components(spark, spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_groups_compute_their_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(5, "a"), (3, "a"), (3, "b"), (8, "b"), (9, "c"), (7, None), (5, "a")]
+    edges = spark.createDataFrame(rows, "n long, hub string").mapInArrow(count, "n long, hub string")
+    got = connected_groups(spark, edges, ["n"], "n", "hub").collect()
+    assert sorted(tuple(r) for r in got) == [(3, 3, 3), (5, 3, 3), (7, 7, 1), (8, 3, 3), (9, 9, 1)]
+    assert seen.value == len(rows)
