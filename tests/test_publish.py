@@ -1,9 +1,12 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from feedloom.plans import places, publish, shoppers, storage
+from feedloom.schema import FEED_SCHEMA
 from feedloom.sources import files
+from feedloom.sources.feeds import BRANDS, feed_path
 from helpers import assert_same, duckdb_rows, rows_of
 
 USABLE_SQL = """SELECT placeId FROM place_keys WHERE placeId IS NOT NULL
@@ -124,6 +127,20 @@ def test_current_places_publish_round_trip(spark, sf001, scratch):
     assert published.select("brand", "placeId").distinct().count() == published.count()
 
 
+def test_current_places_are_worked_out_once_for_publishing(spark, scratch, monkeypatch):
+    # Made-up places, each delivered twice.
+    days = [dt.datetime(2026, 1, day) for day in (1, 2)]
+    for i, brand in enumerate(BRANDS):
+        rows = [{"placeId": i, "extractedAt": d, "deliveredAt": d, "sourceStatus": str(d.day), "address": {"houseNumber": "1"}} for d in days]
+        spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(feed_path(scratch, brand))
+    spark.createDataFrame([], "placeId long, encryption_key string").write.parquet(os.path.join(scratch, "place_keys.parquet"))
+    given, publish_rows = [], publish.publish_rows
+    monkeypatch.setattr(publish, "publish_rows", lambda spark, rows, *rest: given.append(rows) or publish_rows(spark, rows, *rest))
+    published = publish.publish_current_places(spark, scratch)
+    assert sorted((r.placeId, r.sourceStatus) for r in published.collect()) == [(i, "2") for i in range(len(BRANDS))]
+    assert "Aggregate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_round_trips_match_sql(spark, odd):
     from feedloom.plans import privacy
 
