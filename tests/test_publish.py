@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from feedloom.operators import joins
 from feedloom.plans import places, publish, shoppers, storage
 from feedloom.schema import FEED_SCHEMA
 from feedloom.sources import files
@@ -150,3 +151,26 @@ def test_round_trips_match_sql(spark, odd):
     assert_same(storage.write_catalog_by_brand(spark, odd), odd, storage.WRITE_CATALOG_BY_BRAND_SQL)
     assert_same(storage.write_place_keys_csv(spark, odd), odd, storage.WRITE_PLACE_KEYS_CSV_SQL)
     assert_same(storage.catalog_table_roundtrip(spark, odd), odd, storage.CATALOG_TABLE_ROUNDTRIP_SQL)
+
+
+def test_published_rows_stay_in_their_buckets_when_keys_are_joined(spark, scratch):
+    out = os.path.join(scratch, "it's out")
+    rows = spark.range(1000).selectExpr("concat('B', id % 3) AS brand", "id % 100 AS placeId", "id AS n")
+    for _ in range(2):
+        files.write_partitioned(rows, out, bucket_by="placeId")
+    keys = spark.range(100).selectExpr("id AS placeId", "id * 2 AS key").hint("shuffle_hash")
+    joined = files.read_partitioned(spark, out).join(keys, "placeId", "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(joined.select("brand", "placeId", "n")) == rows_of(rows) and joined.where("key = 2 * placeId").count() == 1000
+    files.write_partitioned(rows.where("n < 10"), out)
+    assert files.read_partitioned(spark, out).count() == 10
+
+
+def test_many_keys_reveal_the_same_rows(spark, sf001, monkeypatch):
+    clear = rows_of(publish.reveal_published_places(spark, sf001))
+    few = joins.within_bound
+    for module in (joins, publish):
+        monkeypatch.setattr(module, "within_bound", lambda df, *bounds: few(df, 10))
+    revealed = publish.reveal_published_places(spark, sf001)
+    assert "Bucketed: true" in revealed._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(revealed) == clear
