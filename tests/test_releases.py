@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from feedloom.operators import joins
 from feedloom.plans import anonymous, current, publish, rotation
 from feedloom.sources import snapshots
 from helpers import assert_same, duckdb_rows, rows_of
@@ -104,3 +105,15 @@ def test_areas_of_few_places_are_withheld(spark):
                    ("A", 5000): ("none", None, True), ("B", None): ("none", None, True)}
     got = {r.number: r.shown for r in anonymous.area_levels(codes, 6).where("brand = 'A'").collect()}
     assert got == {4000: True, 4001: True, 5000: False}
+
+
+def test_many_keys_rotate_the_same_rows(spark, sf001, scratch, monkeypatch):
+    few = joins.within_bound
+    for module in (joins, rotation):
+        monkeypatch.setattr(module, "within_bound", lambda df, *bounds: few(df, 10))
+    rows = rotation.key_rotation(spark, sf001, scratch)
+    first, now = os.path.join(scratch, "v=000001"), snapshots.latest_path(spark, scratch)
+    assert_same(rotation.reveal_versions(spark, now).select(*rows.columns), sf001, rotation.REVEALED_AFTER_ROTATION_SQL)
+    audit = rotation.audit_release(spark, first, now)
+    assert "Bucketed: true" in audit._jdf.queryExecution().executedPlan().toString()
+    assert_same(audit, sf001, rotation.PUBLISHED_KEY_AUDIT_SQL)
