@@ -173,7 +173,10 @@ def publish_batch(spark: SparkSession, initial_keys: DataFrame, key_store: str,
     written; a replayed batch reuses that committed version, so no id ever gets two keys.
     The batch's rows replace only their own (brand, batch) folders of the output.
     """
-    rows = catalog_base(batch).select(*PUBLISHED_COLUMNS)
+    def expand(some: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        return catalog_base(some).select(*PUBLISHED_COLUMNS, *keep)
+
+    rows = batch.drop("placeSearchOpeningHours")
     ids = rows.select("placeId").where(F.col("placeId").isNotNull()).distinct()
     keys = current_keys(spark, key_store, source=name)
     if keys is None:
@@ -181,7 +184,7 @@ def publish_batch(spark: SparkSession, initial_keys: DataFrame, key_store: str,
         stored = initial_keys if stored is None else stored
         keys = store_refreshed_keys(spark, stored, ids, key_store, source=name).select("placeId", "encryption_key")
     counts = key_counts(rows, "placeId")
-    sealed = seal_rows(rows, keys, counts, join(quarantine, f"batch={name}")).withColumn("batch", F.lit(name))
+    sealed = seal_rows(rows, keys, counts, join(quarantine, f"batch={name}"), expand).withColumn("batch", F.lit(name))
     sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("brand", "batch").parquet(output)
 
