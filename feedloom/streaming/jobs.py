@@ -185,7 +185,8 @@ def publish_batch(spark: SparkSession, initial_keys: DataFrame, key_store: str,
         keys = store_refreshed_keys(spark, stored, ids, key_store, source=name).select("placeId", "encryption_key")
     counts = key_counts(rows, "placeId")
     sealed = seal_rows(rows, keys, counts, join(quarantine, f"batch={name}"), expand).withColumn("batch", F.lit(name))
-    sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    # Tokens are random bytes in base64 text, which the default codec cannot shorten.
+    sealed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd") \
         .partitionBy("brand", "batch").parquet(output)
 
 

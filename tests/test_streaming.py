@@ -145,6 +145,16 @@ def test_stream_publish_matches_catalog_in_clear(spark, sf001, scratch, feed_dir
     assert reports  # the report module shares the lag arithmetic
 
 
+def test_streamed_tokens_are_stored_compressed(spark, scratch, sf001):
+    from feedloom.sources.feeds import union_feeds
+
+    rows, out = union_feeds(spark, sf001).limit(20), os.path.join(scratch, "published")
+    keys = spark.read.parquet(os.path.join(sf001, "place_keys.parquet"))
+    jobs.publish_batch(spark, keys, os.path.join(scratch, "keys"), out, os.path.join(scratch, "held"), rows, "first")
+    files = [f for _, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_second_stream_adds_to_the_same_store(spark, sf001, scratch, feed_dir):
     src, files = feed_dir
     write_upto(files, 2)
