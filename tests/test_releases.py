@@ -117,3 +117,12 @@ def test_many_keys_rotate_the_same_rows(spark, sf001, scratch, monkeypatch):
     audit = rotation.audit_release(spark, first, now)
     assert "Bucketed: true" in audit._jdf.queryExecution().executedPlan().toString()
     assert_same(audit, sf001, rotation.PUBLISHED_KEY_AUDIT_SQL)
+
+
+def test_only_keys_of_rotated_places_are_gathered(spark):
+    key = "A" * 43 + "="  # made up for the test
+    keys = spark.createDataFrame([(p, v, key, v != 2) for p in (1, 2, 3) for v in (1, 2, 3)],
+                                 "placeId bigint, version bigint, encryption_key string, valid boolean")
+    due = spark.createDataFrame([(2, 3)], "placeId bigint, version bigint")
+    swap, = rotation.key_swaps(keys, due).collect()
+    assert (swap.placeId, swap.new_version, sorted(k.version for k in swap.ring)) == (2, 3, [1, 3])
